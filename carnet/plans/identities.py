@@ -14,6 +14,76 @@ from carnet.operators.joins import bounded_broadcast
 from carnet.plans.common import run_folder, table, written
 
 IDENTITY_FIELDS = ["first_name", "last_name", "title", "birth", "postcode", "city"]
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs below.
+GOLDEN_IDENTITY_SQL = """
+SELECT contact_id,
+  arg_min(first_name, identity_id) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+  arg_min(last_name, identity_id) FILTER (WHERE last_name IS NOT NULL) AS last_name,
+  arg_min(title, identity_id) FILTER (WHERE title IS NOT NULL) AS title,
+  arg_min(birth, identity_id) FILTER (WHERE birth IS NOT NULL) AS birth,
+  arg_min(postcode, identity_id) FILTER (WHERE postcode IS NOT NULL) AS postcode,
+  arg_min(city, identity_id) FILTER (WHERE city IS NOT NULL) AS city,
+  count(*) > 1 AS info_sup
+FROM known_identities WHERE contact_id IS NOT NULL GROUP BY contact_id
+"""
+
+IDENTITY_VARIANTS_SQL = """
+SELECT contact_id,
+  string_agg(DISTINCT first_name, ',' ORDER BY first_name) AS first_name,
+  string_agg(DISTINCT last_name, ',' ORDER BY last_name) AS last_name,
+  string_agg(DISTINCT CAST(title AS VARCHAR), ',' ORDER BY CAST(title AS VARCHAR)) AS title,
+  string_agg(DISTINCT CAST(birth AS VARCHAR), ',' ORDER BY CAST(birth AS VARCHAR)) AS birth,
+  string_agg(DISTINCT postcode, ',' ORDER BY postcode) AS postcode,
+  string_agg(DISTINCT city, ',' ORDER BY city) AS city
+FROM known_identities WHERE contact_id IS NOT NULL GROUP BY contact_id
+"""
+
+BIRTH_CENTURY_SQL = """
+SELECT identity_id,
+  CASE WHEN year(birth) > 2000 THEN CAST(birth - INTERVAL 100 YEAR AS DATE)
+       WHEN year(birth) < 1900 THEN CAST(birth + INTERVAL 100 YEAR AS DATE)
+       ELSE birth END AS birth,
+  coalesce(year(birth) > 2000 OR year(birth) < 1900, false) AS changed
+FROM known_identities
+"""
+
+TITLE_CODINGS_SQL = """
+SELECT identity_id,
+  CASE WHEN title IN (1, 2, 3) THEN title - 1 END AS zero_based,
+  CASE WHEN title = 1 THEN 'Mr.' WHEN title IN (2, 3) THEN 'Mme' END AS label
+FROM known_identities
+"""
+
+ROWS_OF_SOURCE_SQL = """
+SELECT identity_id, contact_id FROM known_identities WHERE contact_id IN (
+  SELECT cs.contact_id FROM contact_sources cs JOIN known_sources s ON cs.source_id = s.source_id
+  WHERE s.code LIKE '1%')
+"""
+
+FIRST_IDENTITY_OF_SOURCE_SQL = """
+WITH chosen AS (
+  SELECT contact_id, email FROM known_contacts
+  WHERE ok_plainte IS DISTINCT FROM false
+    AND contact_id IN (SELECT contact_id FROM contact_sources WHERE source_id = 3)),
+firsts AS (
+  SELECT contact_id, min(identity_id) AS identity_id FROM known_identities
+  WHERE contact_id IS NOT NULL GROUP BY contact_id)
+SELECT ch.contact_id, ch.email, i.first_name, i.last_name, i.title, i.birth, i.postcode, i.city
+FROM chosen ch LEFT JOIN firsts f ON f.contact_id = ch.contact_id
+LEFT JOIN known_identities i ON i.identity_id = f.identity_id
+"""
+
+PROFILE_VIEW_SQL = """
+WITH v AS (
+  SELECT contact_id,
+    string_agg(DISTINCT first_name, ',' ORDER BY first_name) AS variants_first_name,
+    string_agg(DISTINCT last_name, ',' ORDER BY last_name) AS variants_last_name
+  FROM known_identities WHERE contact_id IS NOT NULL GROUP BY contact_id),
+h AS (SELECT DISTINCT contact_id, md5 FROM known_hashes)
+SELECT c.contact_id, c.email, h.md5, v.variants_first_name, v.variants_last_name
+FROM known_contacts c LEFT JOIN h ON h.contact_id = c.contact_id JOIN v ON v.contact_id = c.contact_id
+"""
 # Stored (French) names of the identity fields, used as profile keys.
 PROFILE_KEYS = {"first_name": "prenom", "last_name": "nom", "title": "civilite", "birth": "birth", "postcode": "cp", "city": "ville"}
 
@@ -168,6 +238,6 @@ def first_identity(identities: DataFrame) -> DataFrame:
 def attach_one_identity(spark: SparkSession, root: str, source_id: int = 3) -> DataFrame:
     """Contacts of a source, minus complainers, each with its first identity row."""
     linked = table(spark, root, "contact_sources").where(F.col("source_id") == source_id).select("contact_id")
-    contacts = table(spark, root, "known_contacts").where(F.col("ok_plainte") != F.lit(False))
+    contacts = table(spark, root, "known_contacts").where(F.coalesce(F.col("ok_plainte"), F.lit(True)))
     chosen = contacts.join(linked, "contact_id", "left_semi").select("contact_id", "email")
     return chosen.join(first_identity(table(spark, root, "known_identities")), "contact_id", "left")

@@ -122,6 +122,11 @@ def profile_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _join(arr: Column, delimiter: Column) -> Column:
+    """Join with the file's delimiter (always ``,`` or ``;``)."""
+    return F.when(delimiter == ";", F.array_join(arr, ";")).otherwise(F.array_join(arr, ","))
+
+
 def repair_line(text: Column, delimiter: Column, expected: Column) -> Column:
     """Bring a line to ``expected`` separators.
 
@@ -132,7 +137,7 @@ def repair_line(text: Column, delimiter: Column, expected: Column) -> Column:
     fixed = unescape_html(text)
     n = separator_count(fixed, delimiter)
     parts = F.split(fixed, F.concat(F.lit("[\\"), delimiter, F.lit("]")), -1)
-    glued = F.array_join(
+    glued = _join(
         F.concat(F.slice(parts, 1, expected), F.array(F.array_join(F.slice(parts, expected + 1, 1 << 30), ""))),
         delimiter,
     )
@@ -140,7 +145,7 @@ def repair_line(text: Column, delimiter: Column, expected: Column) -> Column:
     padded = F.when(
         n > 0,
         F.concat(
-            F.array_join(F.slice(parts, 1, n), delimiter),
+            _join(F.slice(parts, 1, n), delimiter),
             F.repeat(delimiter, missing),
             delimiter,
             F.element_at(parts, -1),
