@@ -10,9 +10,23 @@ from pyspark.sql import functions as F
 from carnet.session import work_dir
 
 
+# Raw line tables: every row carries heavy text work (decoding, splitting, normalising).
+LINE_TABLES = ("list_lines", "feed_lines")
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored at ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """The table ``name`` stored at ``<root>/<name>.parquet``.
+
+    A line table whose scan yields fewer splits than the cluster has cores is spread
+    round-robin first, so the per-line text work uses every core; a table already stored
+    as many files or row groups is scanned as is, without a shuffle.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if name in LINE_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

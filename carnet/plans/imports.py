@@ -29,6 +29,9 @@ def import_rows(spark: SparkSession, root: str) -> DataFrame:
 def address_ids(addresses: DataFrame, contacts: DataFrame) -> DataFrame:
     """``(email, contact_id, is_new)`` for distinct addresses: known ones keep their id,
     new ones are numbered after the base's maximum in ascending address order."""
+    # Materialised once: numbering samples range bounds and then shuffles, and both the known
+    # and the new branch read these rows, so the line pipeline above must not run again.
+    addresses = addresses.checkpoint(eager=True)
     known = known_addresses(contacts)
     matched = addresses.join(known, "email", "left")
     old = matched.where(F.col("contact_id").isNotNull()).select("email", "contact_id", F.lit(False).alias("is_new"))

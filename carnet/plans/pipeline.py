@@ -185,7 +185,7 @@ def import_files_into(spark: SparkSession, root: str, out: str) -> DataFrame:
     Writes sources, new contacts with their hashes, provenance links, statuses, the
     satellites, the contact snapshot with file flags, and rejected lines by reason.
     """
-    rows = import_rows(spark, root)
+    rows = written(import_rows(spark, root), f"{out}/rows")
     contacts = table(spark, root, "known_contacts")
     written(rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "text", "reason"), f"{out}/rejects", partition_by=["reason"])
     numbered = written(numbered_rows(rows, contacts), f"{out}/numbered")
