@@ -14,18 +14,33 @@ from pyspark.sql import functions as F
 from carnet.functions.util import col
 
 
-def _decomposable_latin() -> tuple[str, str]:
-    """Latin letters (U+00C0..U+024F) whose canonical decomposition is one ASCII letter plus marks."""
+# Code point ranges scanned to build the letter tables: Latin-1 Supplement, Latin Extended-A
+# and -B and Latin Extended Additional; mark stripping also covers Greek and Cyrillic.
+LATIN_RANGES = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
+MARKED_RANGES = LATIN_RANGES + [(0x0370, 0x0400), (0x0400, 0x0530)]
+
+
+def _without_marks(ch: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
+
+
+def _decomposable(ranges, ascii_only: bool) -> tuple[str, str]:
+    """Letters whose canonical decomposition is one base letter plus nonspacing marks."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-        if base != ch and len(base) == 1 and base.isascii():
-            src.append(ch)
-            dst.append(base)
+    for lo, hi in ranges:
+        for cp in range(lo, hi):
+            ch = chr(cp)
+            base = unicodedata.normalize("NFC", _without_marks(ch))
+            if base != ch and len(base) == 1 and (base.isascii() or not ascii_only):
+                src.append(ch)
+                dst.append(base)
     return "".join(src), "".join(dst)
 
 
+def _decomposable_latin() -> tuple[str, str]:
+    return _decomposable(LATIN_RANGES, ascii_only=True)
+
+
 # Letters with a stroke or other built-in mark that Unicode does not decompose, with the
 # ASCII letter they are read as.
 STROKED_LETTERS = {
@@ -37,6 +52,7 @@ STROKED_LETTERS = {
 LIGATURES = {"Œ": "OE", "œ": "oe", "Æ": "AE", "æ": "ae", "ß": "ss", "Þ": "TH", "þ": "th", "Ĳ": "IJ", "ĳ": "ij"}
 
 _SRC, _DST = _decomposable_latin()
+_MARKED_SRC, _MARKED_DST = _decomposable(MARKED_RANGES, ascii_only=False)
 TRANSLIT_FROM = _SRC + "".join(STROKED_LETTERS)
 TRANSLIT_TO = _DST + "".join(STROKED_LETTERS.values())
 
@@ -56,7 +72,7 @@ def strip_marks(c) -> Column:
     letters are mapped to their base letter by a generated table, and any free-standing
     combining mark is deleted.
     """
-    out = F.translate(col(c), _SRC, _DST)
+    out = F.translate(col(c), _MARKED_SRC, _MARKED_DST)
     return F.regexp_replace(out, r"\p{Mn}+", "")
 
 

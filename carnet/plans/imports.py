@@ -127,7 +127,9 @@ def upsert_sources(spark: SparkSession, root: str) -> DataFrame:
         *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("file_name"))).alias(f) for f in fields]
     )
     stored = table(spark, root, "known_sources")
-    s = stored.alias("s")
+    # A stored code may repeat; the source with the smallest id stands for it.
+    first_stored = stored.groupBy("code").agg(F.min_by(F.struct("source_id", *fields), "source_id").alias("_s"))
+    s = first_stored.select("code", "_s.*").alias("s")
     n = latest.alias("n")
     merged = n.join(s, F.col("n.code") == F.col("s.code"), "full").select(
         F.col("s.source_id"),

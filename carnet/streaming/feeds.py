@@ -149,7 +149,10 @@ def upsert_campaigns(feed: DataFrame, campaigns: DataFrame, dimensions: DataFram
     seen = ev.groupBy("optin_id", "external_id").agg(
         F.min_by(strip_marks(F.col("field_4")), F.struct("landed_at", "file_name", "line_no")).alias("name")
     )
-    stored = campaigns.select("campaign_id", F.col("optin_id").cast("int"), "external_id", "name")
+    # A stored key may repeat; the campaign with the smallest id stands for it.
+    stored = campaigns.groupBy(F.col("optin_id").cast("int").alias("optin_id"), "external_id").agg(
+        F.min("campaign_id").alias("campaign_id"), F.min_by("name", "campaign_id").alias("name")
+    ).select("campaign_id", "optin_id", "external_id", "name")
     fresh = seen.join(stored.select("optin_id", "external_id"), ["optin_id", "external_id"], "left_anti")
     new = assign_dense_ids(fresh, ["optin_id", "external_id"], max_id(campaigns, "campaign_id"), "campaign_id")
     return stored.unionByName(new.select("campaign_id", "optin_id", "external_id", "name"))

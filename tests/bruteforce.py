@@ -206,3 +206,256 @@ def duplicate_report(root: str) -> set[tuple]:
 
 def email_md5(e: str) -> str:
     return hashlib.md5(e.lower().encode()).hexdigest()
+
+
+def folder_texts(root: str, folder: str, force_latin1: bool = False):
+    """Per file of a folder: (name, [(line_no, text)]) in line order."""
+    lines = pd.read_parquet(f"{root}/list_lines.parquet")
+    for name, g in lines[lines.folder == folder].groupby("file_name"):
+        g = g.sort_values("line_no")
+        if force_latin1:
+            texts = [b.decode("latin-1") for b in g.line]
+        else:
+            _, texts = decode_file(list(g.line))
+        yield name, list(zip((int(n) for n in g.line_no), texts))
+
+
+def profile_files(root: str) -> set[tuple]:
+    lines = pd.read_parquet(f"{root}/list_lines.parquet")
+    out = set()
+    for (folder, name), g in lines.groupby(["folder", "file_name"]):
+        utf8, texts = decode_file(list(g.line))
+        delim = ";" if sum(t.count(";") for t in texts) > sum(t.count(",") for t in texts) else ","
+        counts = Counter(t.count(delim) for t in texts if t != "")
+        expected = max(counts, key=lambda c: (counts[c], c)) if counts else None
+        bad = sum(1 for t in texts if t != "" and t.count(delim) != expected)
+        out.add((folder, name, utf8, len(texts), delim, expected, None if expected is None else expected + 1, bad))
+    return out
+
+
+def status_group_names(name: str):
+    groups = front_and_groups(name)[1]
+    if len(groups) < 2:
+        return None
+    return [re.split(r"[:-]", t.strip(), maxsplit=1)[0] for t in groups[1].split(",")]
+
+
+def suppressed(root: str, names=("plainte", "npai", "desabo")) -> set[str]:
+    out = set()
+    for name, rows in folder_texts(root, "suppress"):
+        st = status_group_names(name)
+        if st is not None and not any(s in names for s in st):
+            continue
+        for i, (_, t) in enumerate(rows):
+            if i == 0 and t.strip().lower() == "mail":
+                continue
+            e = normalize(t)
+            if e:
+                out.add(e)
+    return out
+
+
+def export_lines(root: str):
+    for name, rows in folder_texts(root, "exports"):
+        for no, t in rows:
+            fields = t.split(",")
+            if fields[0].strip().lower() == "mail":
+                continue
+            yield name, no, fields
+
+
+def suppress(root: str) -> set[tuple]:
+    blocked = suppressed(root)
+    return {(n, no, normalize(f[0])) for n, no, f in export_lines(root) if normalize(f[0]) not in blocked}
+
+
+def union_blocklists(root: str) -> set[tuple]:
+    return {(e, True) for e in suppressed(root, ("plainte",))}
+
+
+def export_audience(root: str) -> set[tuple]:
+    import datetime
+
+    blocked = suppressed(root)
+    out = set()
+    for n, no, f in export_lines(root):
+        cells = [None if (v == "" or v in ("NULL", "NaN", "nan", "NaT", "None")) else v.replace("\\", "") for v in (f + [None] * 9)[:9]]
+        mail = normalize(cells[0]) if cells[0] is not None else None
+        if mail in blocked:
+            continue
+        birth = None
+        if cells[4] is not None and re.fullmatch(r"\d{4}-\d{1,2}-\d{1,2}", cells[4]):
+            try:
+                d = datetime.date(*map(int, cells[4].split("-")))
+                shift = -100 if d.year > 2000 else (100 if d.year < 1900 else 0)
+                if shift:
+                    try:
+                        d = d.replace(year=d.year + shift)
+                    except ValueError:
+                        d = d.replace(year=d.year + shift, day=28)
+                birth = d
+            except ValueError:
+                birth = None
+        out.add((n, no, mail, cells[1], cells[2], cells[3], birth, cells[5], cells[6], cells[7], cells[8]))
+    return out
+
+
+def resolve_hashes(root: str) -> set[tuple]:
+    h = pd.read_parquet(f"{root}/known_hashes.parquet")
+    owner: dict[str, int] = {}
+    for m, c in zip(h.md5, h.contact_id):
+        owner[m] = min(owner.get(m, c), c)
+    c = pd.read_parquet(f"{root}/known_contacts.parquet")
+    email = dict(zip(c.contact_id, c.email))
+    out = set()
+    for name, rows in folder_texts(root, "hashes"):
+        for no, t in rows:
+            m = t.strip().lower()
+            if m in ("", "md5"):
+                continue
+            cid = owner.get(m)
+            out.add((name, no, m, cid, email.get(cid) if cid is not None else None))
+    return out
+
+
+def feed_rows(root: str):
+    f = pd.read_parquet(f"{root}/feed_lines.parquet")
+    for b, n, at, no, line in zip(f.brand, f.file_name, f.landed_at, f.line_no, f.line):
+        fields = next(csv.reader([line], delimiter=";", quotechar='"'), [])
+        fields = [v if v != "" else None for v in fields] + [None] * 7
+        yield b, n, at.to_pydatetime(), int(no), fields
+
+
+def optins(root: str) -> dict[str, int]:
+    d = pd.read_parquet(f"{root}/dimension_codes.parquet")
+    d = d[d.kind == "optin"]
+    return {c: int(i) for c, i in zip(d.code, d.dim_id)}
+
+
+def campaign_openers(root: str) -> set[tuple]:
+    known = known_map(root)
+    opt = optins(root)
+    acc = Counter()
+    for b, n, _, _, f in feed_rows(root):
+        if not n.startswith("ouvreurs_"):
+            continue
+        e = normalize(f[0]) if f[0] is not None else None
+        try:
+            ext = int(f[2]) if f[2] is not None and re.fullmatch(r"[+-]?\d+", f[2].strip()) else None
+        except ValueError:
+            ext = None
+        if ext is None or e not in known:
+            continue
+        acc[(opt.get(b[:3]), ext, known[e])] += 1
+    return {(o, x, c, k) for (o, x, c), k in acc.items()}
+
+
+def strip_marks(s: str) -> str:
+    return unicodedata.normalize("NFC", "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn"))
+
+
+def upsert_campaigns(root: str) -> set[tuple]:
+    opt = optins(root)
+    stored = pd.read_parquet(f"{root}/known_campaigns.parquet")
+    have: dict = {}
+    for c, o, x, nm in sorted(zip(stored.campaign_id, stored.optin_id, stored.external_id, stored.name), reverse=True):
+        have[(int(o), int(x))] = (int(c), nm)
+    first: dict = {}
+    for b, n, at, no, f in feed_rows(root):
+        if not n.startswith("ouvreurs_") or f[2] is None or not re.fullmatch(r"[+-]?\d+", f[2].strip()):
+            continue
+        o = opt.get(b[:3])
+        if o is None:
+            continue
+        key = (o, int(f[2]))
+        cand = ((at, n, no), strip_marks(f[3]) if f[3] is not None else None)
+        if key not in first or cand[0] < first[key][0]:
+            first[key] = cand
+    top = int(stored.campaign_id.max())
+    out = {(c, o, x, nm) for (o, x), (c, nm) in have.items()}
+    for i, key in enumerate(sorted(k for k in first if k not in have)):
+        out.add((top + 1 + i, key[0], key[1], first[key][1]))
+    return out
+
+
+def enroll_unknown_contacts(root: str) -> set[tuple]:
+    known = known_map(root)
+    opt = optins(root)
+    import datetime
+
+    first: dict = {}
+    for b, n, at, no, f in feed_rows(root):
+        e = normalize(f[0]) if f[0] is not None else None
+        if not usable(e) or e in known:
+            continue
+        m = re.search(r"(\d{8})\.csv$", n)
+        day = datetime.datetime.strptime(m.group(1), "%Y%m%d").date() if m else None
+        cand = ((at, n, no), opt.get(b[:3]), day)
+        if e not in first or cand[0] < first[e][0]:
+            first[e] = cand
+    top = int(pd.read_parquet(f"{root}/known_contacts.parquet").contact_id.max())
+    return {
+        (e, top + 1 + i, email_md5(e), first[e][1], first[e][2])
+        for i, e in enumerate(sorted(first, key=lambda s: s.encode()))
+    }
+
+
+def feed_lateness_report(root: str) -> set[tuple]:
+    import datetime
+
+    acc: dict = {}
+    for b, n, at, no, f in feed_rows(root):
+        m = re.search(r"(\d{8})\.csv$", n)
+        day = datetime.datetime.strptime(m.group(1), "%Y%m%d").date()
+        a = acc.setdefault((b, n), [day, at, 0, 0, 0])
+        a[1] = min(a[1], at)
+        a[2] += 1
+        t = feed_time(f[1])
+        a[3] += t is not None and t.date() < day
+        a[4] += t is None
+    return {(b, n, d, at, (at.date() - d).days - 1, k, early, bad) for (b, n), (d, at, k, early, bad) in acc.items()}
+
+
+def import_complaints(root: str) -> set[tuple]:
+    c = pd.read_parquet(f"{root}/known_contacts.parquet")
+    flag = {}
+    for e, i, ok in zip(c.email, c.contact_id, c.ok_plainte):
+        k = e.lower()
+        if k not in flag or i < flag[k][0]:
+            flag[k] = (int(i), bool(ok))
+    addrs = set()
+    for _, rows in folder_texts(root, "complaints", force_latin1=True):
+        for _, t in rows:
+            a = t.split(",", 1)[0].strip().lower()
+            if "@" in a and ";" not in a:
+                addrs.add(a[:100])
+    top = int(c.contact_id.max())
+    new = sorted((a for a in addrs if a not in flag), key=lambda s: s.encode())
+    out = {(a, top + 1 + i, "new") for i, a in enumerate(new)}
+    out |= {(a, flag[a][0], "first" if flag[a][1] else "already") for a in addrs if a in flag}
+    return out
+
+
+def attach_previous_export(root: str) -> set[tuple]:
+    first: dict = {}
+    for n, no, f in export_lines(root):
+        e = normalize(f[0])
+        prov = f[8] if len(f) > 8 and f[8] != "" else None
+        if e not in first or (n, no) < first[e][0]:
+            first[e] = ((n, no), prov)
+    c = pd.read_parquet(f"{root}/known_contacts.parquet")
+    return {(int(i), first[e.lower()][1] if e.lower() in first else None) for i, e in zip(c.contact_id, c.email)}
+
+
+def insert_new_contacts(root: str) -> set[tuple]:
+    rows = import_rows(root)
+    known = known_map(root)
+    flags: dict = defaultdict(set)
+    for e, fl in zip(rows["email"], rows["flags"]):
+        if isinstance(e, str) and usable(e) and e not in known:
+            flags[e] |= set(fl)
+    top = int(pd.read_parquet(f"{root}/known_contacts.parquet").contact_id.max())
+    return {
+        (top + 1 + i, e, e.split("@")[1], True, True, 0, True if "b2c" in flags[e] else None, True if "b2b" in flags[e] else None)
+        for i, e in enumerate(sorted(flags, key=lambda s: s.encode()))
+    }

@@ -3,7 +3,7 @@
 import pytest
 
 import bruteforce as bf
-from carnet.plans import complaints, feeds, imports
+from carnet.plans import complaints, exports, feeds, imports, landing
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,51 @@ def test_load_report(spark, root):
 
 def test_duplicate_report(spark, root):
     assert rows(complaints.duplicate_report(spark, root)) == bf.duplicate_report(root)
+
+
+def test_profile_files(spark, root):
+    assert rows(landing.profile_files(spark, root)) == bf.profile_files(root)
+
+
+def test_suppress(spark, root):
+    assert rows(exports.suppress(spark, root)) == bf.suppress(root)
+
+
+def test_union_blocklists(spark, root):
+    assert rows(exports.union_blocklists(spark, root)) == bf.union_blocklists(root)
+
+
+def test_export_audience(spark, root):
+    assert rows(exports.export_audience(spark, root)) == bf.export_audience(root)
+
+
+def test_resolve_hashes(spark, root):
+    assert rows(exports.resolve_hashes(spark, root)) == bf.resolve_hashes(root)
+
+
+def test_campaign_openers(spark, root):
+    assert rows(feeds.campaign_openers(spark, root)) == bf.campaign_openers(root)
+
+
+def test_upsert_campaigns(spark, root):
+    assert rows(feeds.upsert_campaigns(spark, root)) == bf.upsert_campaigns(root)
+
+
+def test_enroll_unknown_contacts(spark, root):
+    assert rows(feeds.enroll_unknown_contacts(spark, root)) == bf.enroll_unknown_contacts(root)
+
+
+def test_feed_lateness_report(spark, root):
+    assert rows(feeds.feed_lateness_report(spark, root)) == bf.feed_lateness_report(root)
+
+
+def test_import_complaints(spark, root):
+    assert rows(complaints.import_complaints(spark, root)) == bf.import_complaints(root)
+
+
+def test_attach_previous_export(spark, root):
+    assert rows(exports.attach_previous_export(spark, root)) == bf.attach_previous_export(root)
+
+
+def test_insert_new_contacts(spark, root):
+    assert rows(imports.insert_new_contacts(spark, root)) == bf.insert_new_contacts(root)
