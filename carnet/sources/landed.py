@@ -217,14 +217,18 @@ def split_fields(text: Column, delimiter: Column) -> Column:
     """Positional fields of a delimited line, ``"`` quoting honoured, empty fields null.
 
     Lines without a quote split on the delimiter directly; lines with quotes split only on
-    delimiters outside quoted runs, and each field loses its enclosing quotes (``""``
-    inside stands for one ``"``).
+    delimiters outside quoted runs. A field opening with a quoted run loses that run's quotes
+    (``""`` inside stands for one ``"``); text after the closing quote is kept.
     """
     plain = F.split(text, F.concat(F.lit("[\\"), delimiter, F.lit("]")), -1)
     outside_quotes = F.concat(F.lit("[\\"), delimiter, F.lit('](?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    lead = r'^"((?:[^"]|"")*)"(.*)$'
     quoted = F.transform(
         F.split(text, outside_quotes, -1),
-        lambda v: F.when(v.rlike('^"(?s:.*)"$'), F.replace(F.substring(v, 2, F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v),
+        lambda v: F.when(
+            v.rlike(lead),
+            F.concat(F.replace(F.regexp_extract(v, lead, 1), F.lit('""'), F.lit('"')), F.regexp_extract(v, lead, 2)),
+        ).otherwise(v),
     )
     fields = F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
     return F.transform(fields, lambda v: F.when(v != "", v))

@@ -459,3 +459,66 @@ def insert_new_contacts(root: str) -> set[tuple]:
         (top + 1 + i, e, e.split("@")[1], True, True, 0, True if "b2c" in flags[e] else None, True if "b2b" in flags[e] else None)
         for i, e in enumerate(sorted(flags, key=lambda s: s.encode()))
     }
+
+
+CONTACT_COLUMNS = [
+    "mail", "prenom", "nom", "civilite", "birth", "cp", "ville", "ip", "provenance",
+    "date", "port", "tel", "tel1", "tel2", "score",
+]
+
+
+def read_contact_files(root: str) -> set[tuple]:
+    rows = import_rows(root)
+    out = set()
+    for r in rows.to_dict("records"):
+        out.add((r["file_name"], r["line_no"], *[r.get(c) if isinstance(r.get(c), str) else None for c in CONTACT_COLUMNS]))
+    return out
+
+
+def decode_lines(root: str) -> set[tuple]:
+    lines = pd.read_parquet(f"{root}/list_lines.parquet")
+    out = set()
+    for (folder, name), g in lines.groupby(["folder", "file_name"]):
+        utf8, texts = decode_file(list(g.line))
+        for no, t in zip(g.line_no, texts):
+            out.add((folder, name, int(no), t, "utf-8" if utf8 else "latin-1"))
+    return out
+
+
+def unescape(t: str) -> str:
+    for pat, rep in ((r"&e(?:acute|grave);?", "e"), (r"&agrave;?", "a"), (r"&amp;?", "&")):
+        t = re.sub(pat, rep, t)
+    return re.sub(r"[&;]", "", t) if "&" in t else t
+
+
+def unescape_html(root: str) -> set[tuple]:
+    return {(f, n, no, unescape(t)) for f, n, no, t, _ in decode_lines(root) if "&" in t}
+
+
+def repair_ragged_lines(root: str) -> set[tuple]:
+    lines = pd.read_parquet(f"{root}/list_lines.parquet")
+    out = set()
+    for (folder, name), g in lines.groupby(["folder", "file_name"]):
+        _, texts = decode_file(list(g.line))
+        delim = ";" if sum(t.count(";") for t in texts) > sum(t.count(",") for t in texts) else ","
+        counts = Counter(t.count(delim) for t in texts if t != "")
+        if not counts:
+            continue
+        expected = max(counts, key=lambda c: (counts[c], c))
+        for no, t in zip(g.line_no, texts):
+            if t == "":
+                continue
+            new = t
+            if t.count(delim) != expected:
+                new = unescape(t)
+                n = new.count(delim)
+                parts = new.split(delim)
+                if n > expected:
+                    new = delim.join(parts[:expected] + ["".join(parts[expected:])])
+                elif n < expected:
+                    if n > 0:
+                        new = delim.join(parts[:-1]) + delim * (expected - n) + delim + parts[-1]
+                    else:
+                        new = new + delim * (expected - n)
+            out.add((folder, name, int(no), new, new != t))
+    return out

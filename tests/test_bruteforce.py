@@ -89,3 +89,19 @@ def test_attach_previous_export(spark, root):
 
 def test_insert_new_contacts(spark, root):
     assert rows(imports.insert_new_contacts(spark, root)) == bf.insert_new_contacts(root)
+
+
+def test_read_contact_files(spark, root):
+    assert rows(imports.read_contact_files(spark, root)) == bf.read_contact_files(root)
+
+
+def test_decode_lines(spark, root):
+    assert rows(landing.decode_lines(spark, root)) == bf.decode_lines(root)
+
+
+def test_unescape_html(spark, root):
+    assert rows(landing.unescape_html(spark, root)) == bf.unescape_html(root)
+
+
+def test_repair_ragged_lines(spark, root):
+    assert rows(landing.repair_ragged_lines(spark, root)) == bf.repair_ragged_lines(root)
