@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carnet.session import work_dir
+from carnet.sources.landed import session_timestamps
 
 
 # Raw line tables: every row carries heavy text work (decoding, splitting, normalising).
@@ -21,7 +22,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     round-robin first, so the per-line text work uses every core; a table already stored
     as many files or row groups is scanned as is, without a shuffle.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = session_timestamps(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
     if name in LINE_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:

@@ -95,7 +95,7 @@ def intersect_lists(spark: SparkSession, root: str) -> DataFrame:
     optins = rows.where(F.coalesce(carries(F.col("statuses"), ["optin", "desabo"]), F.lit(False)))
     addrs = optins.select(normalize_email(F.col("text")).alias("email")).distinct()
     exports = export_rows(lines).select("file_name", "line_no", normalize_email(F.get(F.col("fields"), 0)).alias("email"))
-    return exports.join(addrs, "email", "left_semi")
+    return exports.join(addrs, "email", "left_semi").select("file_name", "line_no", "email")
 
 
 def attach_previous_export(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from carnet.functions.text import unescape_html
 from carnet.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
@@ -36,7 +37,16 @@ _BOM = "^(?:﻿|ï»¿)"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The landed line table stored as Parquet at ``path``."""
-    return spark.read.parquet(path)
+    return session_timestamps(spark.read.parquet(path))
+
+
+def session_timestamps(df: DataFrame) -> DataFrame:
+    """Stored zone-less timestamps read as ordinary timestamps in the session time zone."""
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(
+        *[F.col(f.name).cast("timestamp") if isinstance(f.dataType, TimestampNTZType) else F.col(f.name) for f in df.schema.fields]
+    )
 
 
 def _latin1(line: Column) -> Column:

@@ -19,7 +19,7 @@ from carnet.functions.email import email_md5, is_usable_email, normalize_email
 from carnet.functions.text import strip_marks
 from carnet.operators.ids import assign_dense_ids, max_id
 from carnet.operators.joins import hash_owners, known_addresses
-from carnet.sources.landed import split_fields
+from carnet.sources.landed import session_timestamps, split_fields
 
 UNSUBSCRIBE_PREFIX = "desabos_NPAI_plaintes_"
 OPEN_PREFIX = "ouvreurs_"
@@ -197,8 +197,11 @@ def feed_lateness_report(feed: DataFrame) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, feed_path: str, schema) -> DataFrame:
-    """The feed table as a file stream (each landed Parquet file is consumed once)."""
-    return spark.readStream.schema(schema).parquet(feed_path)
+    """The feed table as a file stream (each landed Parquet file is consumed once).
+
+    ``schema`` is the stored schema; zone-less timestamps are read as session timestamps.
+    """
+    return session_timestamps(spark.readStream.schema(schema).parquet(feed_path))
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
