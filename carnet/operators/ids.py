@@ -19,8 +19,9 @@ def max_id(df: DataFrame, column: str) -> DataFrame:
 def assign_dense_ids(keys: DataFrame, order: list[str | Column], base: DataFrame, id_col: str, partitions: int | None = None) -> DataFrame:
     """Number distinct ``keys`` ``base+1, base+2, ...`` in ascending ``order``.
 
-    ``base`` is a one-row frame with column ``base``. Range bounds are sampled, so the
-    ordered rows are checkpointed before numbering to keep the numbering stable on retry.
+    ``base`` is a one-row frame with column ``base``; its single value is read once on the
+    driver. Range bounds are sampled, so the ordered rows are checkpointed before numbering
+    to keep the numbering stable on retry.
     """
     spark = keys.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,9 +36,10 @@ def assign_dense_ids(keys: DataFrame, order: list[str | Column], base: DataFrame
     # One row per partition, so this unpartitioned window is bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = ranged.join(F.broadcast(offsets), "_pid").crossJoin(F.broadcast(base))
+    start = base.first()["base"]
+    numbered = ranged.join(F.broadcast(offsets), "_pid")
     pos_in_partition = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return numbered.select(
         *keys.columns,
-        (F.col("base") + F.col("_off") + pos_in_partition + 1).cast("bigint").alias(id_col),
+        (F.lit(start).cast("bigint") + F.col("_off") + pos_in_partition + 1).cast("bigint").alias(id_col),
     )

@@ -85,8 +85,11 @@ def import_complaints_into(lines: DataFrame, contacts: DataFrame, sources: DataF
         "contact_id", F.lit("complaint").alias("status"), F.lit(None).cast("int").alias("dim_id"),
         F.lit(None).cast("date").alias("status_date"), F.lit(None).cast("string").alias("comment"),
     ).write.mode("overwrite").parquet(f"{out}/statuses/batch=complaints")
-    plai = sources.where(F.col("code") == COMPLAINT_SOURCE).select("source_id")
-    flagged.select("contact_id").crossJoin(F.broadcast(plai)).write.mode("overwrite").parquet(
+    # Source codes are unique, so the filtered side holds at most one row.
+    plai = sources.where(F.col("code") == COMPLAINT_SOURCE).select("code", "source_id")
+    flagged.select("contact_id", F.lit(COMPLAINT_SOURCE).alias("code")).join(F.broadcast(plai), "code").select(
+        "contact_id", "source_id"
+    ).write.mode("overwrite").parquet(
         f"{out}/contact_sources/batch=complaints"
     )
     rejected.write.mode("overwrite").parquet(f"{out}/rejects/reason=complaint_syntax")

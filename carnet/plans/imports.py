@@ -186,17 +186,21 @@ def mark_existing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows before and after the left join of import addresses to the base, existing and new."""
+    """Rows before and after the left join of import addresses to the base, existing and new.
+
+    The base side is counted per lower-cased address first, so a repeated base address adds
+    its multiplicity to the joined count instead of multiplying rows in the shuffle.
+    """
     left = import_rows(spark, root).select("email")
-    initial = left.agg(F.count(F.lit(1)).alias("initial"))
-    right = table(spark, root, "known_contacts").select(F.lower("email").alias("key"))
+    right = table(spark, root, "known_contacts").groupBy(F.lower("email").alias("key")).agg(F.count(F.lit(1)).alias("_n"))
     joined = left.join(right, left["email"].eqNullSafe(right["key"]), "left")
-    after = joined.agg(
-        F.count(F.lit(1)).alias("joined"),
-        F.count_if(F.col("key").isNotNull()).alias("existing"),
-        F.count_if(F.col("key").isNull()).alias("new"),
+    hit = F.col("_n").isNotNull()
+    return joined.agg(
+        F.count(F.lit(1)).alias("initial"),
+        F.sum(F.coalesce(F.col("_n"), F.lit(1))).cast("bigint").alias("joined"),
+        F.sum(F.when(hit, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("existing"),
+        F.count_if(~hit).alias("new"),
     )
-    return initial.crossJoin(after)
 
 
 def keep_first(spark: SparkSession, root: str) -> DataFrame:

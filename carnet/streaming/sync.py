@@ -74,8 +74,10 @@ def _enroll(spark: SparkSession, events: DataFrame, base: DataFrame, sources: Da
         f"{out}/contacts",
     )
     _append(fresh.select("contact_id", "md5"), f"{out}/contact_hashes")
-    feed_source = sources.where(F.col("code") == FEED_SOURCE).select("source_id")
-    _append(fresh.select("contact_id").crossJoin(F.broadcast(feed_source)), f"{out}/contact_sources")
+    # Source codes are unique, so the filtered side holds at most one row.
+    feed_source = sources.where(F.col("code") == FEED_SOURCE).select("code", "source_id")
+    links = fresh.select("contact_id", F.lit(FEED_SOURCE).alias("code")).join(F.broadcast(feed_source), "code")
+    _append(links.select("contact_id", "source_id"), f"{out}/contact_sources")
     statuses = fresh.select(
         "contact_id", F.lit("optin").alias("status"), F.col("optin_id").cast("int").alias("dim_id"),
         F.col("first_day").alias("status_date"), F.lit(None).cast("string").alias("comment"),
