@@ -137,16 +137,12 @@ def _join(arr: Column, delimiter: Column) -> Column:
     return F.when(delimiter == ";", F.array_join(arr, ";")).otherwise(F.array_join(arr, ","))
 
 
-def repair_line(text: Column, delimiter: Column, expected: Column) -> Column:
-    """Bring a line to ``expected`` separators.
+def _split_on(text: Column, delimiter: Column) -> Column:
+    return F.split(text, F.concat(F.lit("[\\"), delimiter, F.lit("]")), -1)
 
-    Entities are undone first. Surplus separators are deleted from the right, gluing the
-    last fields; missing ones are inserted just before the last separator, or appended at
-    the end when there is none.
-    """
-    fixed = unescape_html(text)
-    n = separator_count(fixed, delimiter)
-    parts = F.split(fixed, F.concat(F.lit("[\\"), delimiter, F.lit("]")), -1)
+
+def _repaired(fixed: Column, n: Column, parts: Column, delimiter: Column, expected: Column) -> Column:
+    """``fixed`` (entities undone, ``n`` separators, split into ``parts``) brought to ``expected``."""
     glued = _join(
         F.concat(F.slice(parts, 1, expected), F.array(F.array_join(F.slice(parts, expected + 1, 1 << 30), ""))),
         delimiter,
@@ -164,15 +160,35 @@ def repair_line(text: Column, delimiter: Column, expected: Column) -> Column:
     return F.when(n == expected, fixed).when(n > expected, glued).otherwise(padded)
 
 
+def repair_line(text: Column, delimiter: Column, expected: Column) -> Column:
+    """Bring a line to ``expected`` separators.
+
+    Entities are undone first. Surplus separators are deleted from the right, gluing the
+    last fields; missing ones are inserted just before the last separator, or appended at
+    the end when there is none.
+    """
+    fixed = unescape_html(text)
+    return _repaired(fixed, separator_count(fixed, delimiter), _split_on(fixed, delimiter), delimiter, expected)
+
+
 def repair_ragged_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty line brought to its file's expected separator count."""
+    """Every non-empty line brought to its file's expected separator count.
+
+    The entity-free text, its separator count and its fields are projected once and then
+    referenced, so the per-line stage stays small enough for whole-stage code generation.
+    """
     facts, small = checked_file_facts(lines)
     decoded = with_file_facts(lines, facts).where(F.col("text") != "")
     expected = small(expected_separators(decoded))
     d = decoded.join(expected, FILE_KEYS)
     ok = separator_count(F.col("text"), F.col("delimiter")) == F.col("expected_seps")
-    text = F.when(ok, F.col("text")).otherwise(repair_line(F.col("text"), F.col("delimiter"), F.col("expected_seps")))
-    return d.select(*FILE_KEYS, "line_no", text.alias("text"), (text != F.col("text")).alias("changed"))
+    d = d.withColumn("_ok", ok).withColumn("_fixed", F.when(~F.col("_ok"), unescape_html(F.col("text"))))
+    d = d.withColumn("_n", separator_count(F.col("_fixed"), F.col("delimiter"))).withColumn(
+        "_parts", _split_on(F.col("_fixed"), F.col("delimiter"))
+    )
+    repaired = _repaired(F.col("_fixed"), F.col("_n"), F.col("_parts"), F.col("delimiter"), F.col("expected_seps"))
+    d = d.withColumn("_out", F.when(F.col("_ok"), F.col("text")).otherwise(repaired))
+    return d.select(*FILE_KEYS, "line_no", F.col("_out").alias("text"), (F.col("_out") != F.col("text")).alias("changed"))
 
 
 def header_cutoff(lines: DataFrame, k: int = HEADER_WINDOW, small=lambda df: df) -> DataFrame:
