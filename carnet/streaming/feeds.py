@@ -196,12 +196,17 @@ def feed_lateness_report(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def feed_stream(spark: SparkSession, feed_path: str, schema) -> DataFrame:
+def feed_stream(spark: SparkSession, feed_path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """The feed table as a file stream (each landed Parquet file is consumed once).
 
     ``schema`` is the stored schema; zone-less timestamps are read as session timestamps.
+    Files are taken in arrival order; ``files_per_batch`` caps how many one micro-batch takes
+    (all available ones when unset), so a backlog of daily files is worked off day by day.
     """
-    return session_timestamps(spark.readStream.schema(schema).parquet(feed_path))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return session_timestamps(reader.parquet(feed_path))
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:

@@ -40,7 +40,10 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_daily_feed_stream(spark: SparkSession, feed_path: str, schema, out: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+def read_daily_feed_stream(
+    spark: SparkSession, feed_path: str, schema, out: str, first_day: str | None = None, last_day: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Consume feed files of an inclusive day range once each; return the parsed lines."""
     sink = f"{out}/feed"
 
@@ -49,7 +52,7 @@ def read_daily_feed_stream(spark: SparkSession, feed_path: str, schema, out: str
         rows = new_keys(rows, sink, LINE_KEYS).checkpoint(eager=True)
         _append(parsed_feed(rows), sink)
 
-    run_available(feed_stream(spark, feed_path, schema), f"{out}/_checkpoint_feed", batch)
+    run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_feed", batch)
     return spark.read.parquet(sink)
 
 
@@ -90,7 +93,10 @@ def _enroll(spark: SparkSession, events: DataFrame, base: DataFrame, sources: Da
     _append(statuses, f"{out}/statuses")
 
 
-def sync_unsubscribes(spark: SparkSession, feed_path: str, schema, contacts: DataFrame, sources: DataFrame, dimensions: DataFrame, out: str) -> DataFrame:
+def sync_unsubscribes(
+    spark: SparkSession, feed_path: str, schema, contacts: DataFrame, sources: DataFrame, dimensions: DataFrame, out: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Stream the unsubscribe files into statuses, enrolling unknown addresses; return the unsubscribes."""
     base_known = known_addresses(contacts).select("email", F.lit(True).alias("_known"))
 
@@ -119,11 +125,14 @@ def sync_unsubscribes(spark: SparkSession, feed_path: str, schema, contacts: Dat
         _append(load_report(lines, contacts), f"{out}/load_reports")
         _append(lines.select(*LINE_KEYS), f"{out}/lines_seen")
 
-    run_available(feed_stream(spark, feed_path, schema), f"{out}/_checkpoint_unsubscribes", batch)
+    run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_unsubscribes", batch)
     return spark.read.parquet(f"{out}/unsubscribes").select("email", "optin_id", "event_time", "comment", "is_new")
 
 
-def sync_opens(spark: SparkSession, feed_path: str, schema, contacts: DataFrame, campaigns: DataFrame, sources: DataFrame, dimensions: DataFrame, out: str) -> DataFrame:
+def sync_opens(
+    spark: SparkSession, feed_path: str, schema, contacts: DataFrame, campaigns: DataFrame, sources: DataFrame,
+    dimensions: DataFrame, out: str, files_per_batch: int | None = None,
+) -> DataFrame:
     """Stream the open files: register campaigns, enroll unknown addresses, append every open."""
     base_known = known_addresses(contacts).select("email", F.lit(True).alias("_known"))
 
@@ -158,7 +167,7 @@ def sync_opens(spark: SparkSession, feed_path: str, schema, contacts: DataFrame,
         )
         _append(opens, f"{out}/opens")
 
-    run_available(feed_stream(spark, feed_path, schema), f"{out}/_checkpoint_opens", batch)
+    run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_opens", batch)
     return spark.read.parquet(f"{out}/opens").select(
         *LINE_KEYS, "email", "optin_id", "external_id", "event_time", "ip", "os", "browser", "is_new"
     )
