@@ -30,6 +30,18 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def read_table(
+    spark: SparkSession, root: str, name: str, id_column: str | None = None, lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    """A stored table, whole or limited to an inclusive id range (the range reaches the Parquet scan)."""
+    df = table(spark, root, name)
+    if id_column is not None and lo is not None:
+        df = df.where(F.col(id_column) >= lo)
+    if id_column is not None and hi is not None:
+        df = df.where(F.col(id_column) <= hi)
+    return df
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the session's work folder."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -14,6 +14,7 @@ from carnet.functions import contact as C
 from carnet.functions import text as T
 from carnet.functions.email import email_md5, is_usable_email
 from carnet.operators.joins import bounded_broadcast
+from carnet.operators.rows import drop_empty_payload, drop_missing_keys
 from carnet.plans.common import run_folder, table, written
 from carnet.plans.exports import write_csv
 from carnet.plans.imports import (
@@ -122,7 +123,7 @@ def identity_candidates(numbered: DataFrame) -> DataFrame:
         C.clean_postcode(F.col("cp")).alias("postcode"),
         T.clean_city(F.col("ville")).alias("city"),
     )
-    return ids.dropna(how="all", subset=["first_name", "last_name", "title", "birth", "postcode", "city"]).distinct()
+    return drop_empty_payload(ids, ["first_name", "last_name", "title", "birth", "postcode", "city"]).distinct()
 
 
 def new_identities(numbered: DataFrame, identities: DataFrame) -> DataFrame:
@@ -140,11 +141,11 @@ def satellites(numbered: DataFrame, identities: DataFrame, leads: DataFrame) ->
     lead_rows = numbered.where(F.exists("columns", lambda c: c.isin("ip", "provenance", "date"))).select(
         "contact_id", C.clean_ip(F.col("ip")).alias("ip"), C.clean_provenance(F.col("provenance")).alias("origin"),
         C.clean_event_date(F.col("date")).alias("lead_time"),
-    ).dropna(how="all", subset=["ip", "origin", "lead_time"]).distinct()
-    mobiles = numbered.select("contact_id", CLEANERS["port"](F.col("port")).alias("port")).dropna(subset=["port"]).distinct()
-    landlines = numbered.select(
-        "contact_id", *[CLEANERS[c](F.col(c)).alias(c) for c in ("tel", "tel1", "tel2")]
-    ).dropna(how="all", subset=["tel", "tel1", "tel2"]).distinct()
+    )
+    lead_rows = drop_empty_payload(lead_rows, ["ip", "origin", "lead_time"]).distinct()
+    mobiles = drop_missing_keys(numbered.select("contact_id", CLEANERS["port"](F.col("port")).alias("port")), ["port"]).distinct()
+    landlines = numbered.select("contact_id", *[CLEANERS[c](F.col(c)).alias(c) for c in ("tel", "tel1", "tel2")])
+    landlines = drop_empty_payload(landlines, ["tel", "tel1", "tel2"]).distinct()
     scores = numbered.select("contact_id", F.explode(score_entries(F.col("score"))).alias("e")).select(
         "contact_id", F.col("e.interest_id").alias("interest_id"), F.col("e.score").alias("score")
     ).distinct()

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from carnet.operators.ids import assign_dense_ids
 from carnet.operators.joins import mark_existing
+from carnet.operators.rows import drop_empty_payload, drop_missing_keys, drop_unknown_columns
 from carnet.plans.base import rule_hits, screened_contacts
+from carnet.plans.common import read_table
 from carnet.plans.complaints import import_complaints_into
 from carnet.plans.identities import golden_identity_of, identity_variants_of, profile_of, variant_lists
 from carnet.sources.landed import contact_rows, header_cutoff, profile_files
@@ -150,3 +152,20 @@ def test_complaints_merge_then_rerun(spark, scratch):
     assert spark.read.parquet(f"{scratch}/one/statuses").count() == 2
     again = import_complaints_into(lines, snapshot, sources, f"{scratch}/two")
     assert {r.outcome for r in again.collect()} == {"already"}
+
+
+def test_row_pruning(spark):
+    df = spark.createDataFrame(
+        [(1, "a", None, "x"), (2, None, None, "y"), (None, "b", "c", "z")], "contact_id long, tel string, tel1 string, unknown_1 string"
+    )
+    assert drop_unknown_columns(df).columns == ["contact_id", "tel", "tel1"]
+    assert sorted(r.contact_id for r in drop_empty_payload(df, ["tel", "tel1"]).collect() if r.contact_id) == [1]
+    assert drop_empty_payload(df, ["tel", "tel1"]).count() == 2
+    assert [r.contact_id for r in drop_missing_keys(df, ["contact_id", "tel"]).collect()] == [1]
+
+
+def test_read_table_range_reaches_scan(spark, sf001):
+    df = read_table(spark, sf001, "known_contacts", "contact_id", 10, 20)
+    assert sorted(r.contact_id for r in df.select("contact_id").collect()) == list(range(10, 21))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "contact_id" in plan.split("PushedFilters")[1].split("]")[0]
