@@ -39,6 +39,20 @@ SELECT contact_id,
 FROM known_identities WHERE contact_id IS NOT NULL GROUP BY contact_id
 """
 
+CONSOLIDATED_IDENTITY_SQL = """
+SELECT contact_id,
+  arg_min(first_name, identity_id) FILTER (WHERE first_name IS NOT NULL) AS first_name,
+  arg_min(last_name, identity_id) FILTER (WHERE last_name IS NOT NULL) AS last_name,
+  arg_min(title, identity_id) FILTER (WHERE title IS NOT NULL) AS title,
+  arg_min(birth, identity_id) FILTER (WHERE birth IS NOT NULL) AS birth,
+  arg_min(postcode, identity_id) FILTER (WHERE postcode IS NOT NULL) AS postcode,
+  arg_min(city, identity_id) FILTER (WHERE city IS NOT NULL) AS city,
+  count(*) > 1 AS info_sup,
+  string_agg(DISTINCT first_name, ',' ORDER BY first_name) AS variants_first_name,
+  string_agg(DISTINCT last_name, ',' ORDER BY last_name) AS variants_last_name
+FROM known_identities WHERE contact_id IS NOT NULL GROUP BY contact_id
+"""
+
 BIRTH_CENTURY_SQL = """
 SELECT identity_id,
   CASE WHEN year(birth) > 2000 THEN CAST(birth - INTERVAL 100 YEAR AS DATE)
