@@ -40,6 +40,17 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Checkpoint a micro-batch's new lines; a batch that landed in fewer partitions than the
+    cluster has cores (a small one, after adaptive coalescing) is spread round-robin first,
+    so the per-line parsing that follows uses every core."""
+    lines = df.checkpoint(eager=True)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores).checkpoint(eager=True)
+    return lines
+
+
 def read_daily_feed_stream(
     spark: SparkSession, feed_path: str, schema, out: str, first_day: str | None = None, last_day: str | None = None,
     files_per_batch: int | None = None,
@@ -49,7 +60,7 @@ def read_daily_feed_stream(
 
     def batch(df: DataFrame, epoch: int) -> None:
         rows = in_range(df, first_day, last_day).dropDuplicates(LINE_KEYS)
-        rows = new_keys(rows, sink, LINE_KEYS).checkpoint(eager=True)
+        rows = _materialised(new_keys(rows, sink, LINE_KEYS))
         _append(parsed_feed(rows), sink)
 
     run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_feed", batch)
@@ -102,7 +113,7 @@ def sync_unsubscribes(
 
     def batch(df: DataFrame, epoch: int) -> None:
         lines = df.where(F.col("file_name").startswith(UNSUBSCRIBE_PREFIX)).dropDuplicates(LINE_KEYS)
-        lines = new_keys(lines, f"{out}/lines_seen", LINE_KEYS).checkpoint(eager=True)
+        lines = _materialised(new_keys(lines, f"{out}/lines_seen", LINE_KEYS))
         ev = feed_events(lines, dimensions).withColumn("comment", F.when(F.col("field_3") != "", F.col("field_3")))
         ok = F.coalesce(F.instr("email", "@") > 0, F.lit(False))
         _append(ev.where(~ok).select(*LINE_KEYS, F.lit("no_at").alias("reason")), f"{out}/rejects")
@@ -138,7 +149,7 @@ def sync_opens(
 
     def batch(df: DataFrame, epoch: int) -> None:
         lines = df.where(F.col("file_name").startswith(OPEN_PREFIX)).dropDuplicates(LINE_KEYS)
-        lines = new_keys(lines, f"{out}/opens", LINE_KEYS).checkpoint(eager=True)
+        lines = _materialised(new_keys(lines, f"{out}/opens", LINE_KEYS))
         ev = feed_events(lines, dimensions).withColumn("external_id", F.col("field_3").try_cast("bigint"))
         ok = F.coalesce(F.instr("email", "@") > 0, F.lit(False)) & F.col("external_id").isNotNull()
         _append(ev.where(~ok).select(*LINE_KEYS, F.lit("rejected").alias("reason")), f"{out}/rejects")
