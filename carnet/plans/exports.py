@@ -163,6 +163,23 @@ def requested_hashes(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_no", md5.alias("md5")).where((F.col("md5") != "") & (F.col("md5") != "md5"))
 
 
+# Requested hashes resolved to their owner: every non-empty, non-header line of the hash
+# lists (a leading byte-order mark dropped), with the smallest contact holding that hash and
+# its address (null when none).
+RESOLVED_HASHES_SQL = """
+WITH requested AS (
+  SELECT file_name, line_no, lower(trim(ltrim(decode(line), chr(65279)))) AS md5 FROM list_lines WHERE folder = 'hashes'
+), owners AS (
+  SELECT md5, min(contact_id) AS contact_id FROM known_hashes GROUP BY md5
+)
+SELECT r.file_name, r.line_no, r.md5, o.contact_id, c.email
+FROM requested r
+LEFT JOIN owners o ON o.md5 = r.md5
+LEFT JOIN known_contacts c ON c.contact_id = o.contact_id
+WHERE r.md5 <> '' AND r.md5 <> 'md5'
+"""
+
+
 def resolve_hashes(spark: SparkSession, root: str) -> DataFrame:
     hashes = requested_hashes(table(spark, root, "list_lines"))
     owners = hash_owners(table(spark, root, "known_hashes"))
