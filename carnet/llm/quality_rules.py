@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carnet.llm.tables import read, with_row
+from carnet.llm.tables import read, where_computed, with_row
 from carnet.llm.text_measures import total, with_character_classes, with_word_counts, with_words
 
 MIN_WORDS = 50
@@ -68,7 +68,8 @@ def language_references(docs: DataFrame) -> list[tuple[list[float], list[float]]
     later judged by the nearest reference, so a wrong or missing value does no harm.
     """
     df = with_histograms(with_words(with_row(docs).where(F.col("row.lang").isin(list(COMMON_WORDS)))))
-    df = df.where((F.size("words") >= MIN_WORDS) & (F.element_at("class_shares", -1) * F.length("text") * 10 < F.size("words")))
+    plain = F.element_at("class_shares", -1) * F.length("text") * 10 < F.size("words")
+    df = where_computed(df, (F.size("words") >= MIN_WORDS) & plain)
     sizes = {"class_shares": 6, "common_shares": len(VOCABULARY) + 1}
     means = [F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name) for name, n in sizes.items()]
     return [(r["class_shares"], r["common_shares"]) for r in df.groupBy("row.lang").agg(*means).collect()]
@@ -96,7 +97,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns as given."""
-    return judged(docs).where("kept").select("row.*")
+    return where_computed(judged(docs), F.col("kept")).select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

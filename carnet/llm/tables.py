@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,12 @@ def with_row(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
     )
+
+
+def where_computed(df: DataFrame, flag: Column) -> DataFrame:
+    """The rows for which ``flag``, made from columns that long expressions compute, is true.
+
+    A plain filter would be moved below those expressions, with copies of them all inside it. It can't be
+    moved past a row number that it also reads.
+    """
+    return df.withColumn("row_number", F.monotonically_increasing_id()).where(flag & (F.col("row_number") >= 0)).drop("row_number")
