@@ -75,8 +75,9 @@ def test_known_secrets(docs):
 
 
 def test_random_strings_are_told_from_words(spark):
-    words = "international standard configuration of distributed systems and their administration".split()
-    samples = spark.createDataFrame([(i, " ".join(words)) for i in range(3)], "doc_id long, text string")
+    parts, choice = "in ter na tion al stan dard con fi gu ra dis tri bu ted sys tems ad mi nis".split(), random.Random(2).choices
+    samples = [(i, " ".join("".join(choice(parts, k=4)) for _ in range(500))) for i in range(3)]
+    samples = spark.createDataFrame(samples, "doc_id long, text string")
     model = secret_scans.trained(secret_scans.labelled_samples(samples))
     text = "key gH7a8Kd93JfQz71LmXw0RtYbV5sQ9 and international_standard_configuration2 end"
     docs = spark.createDataFrame([(1, text, 5), (2, None, 6)], "doc_id long, text string, secrets int")
