@@ -33,7 +33,6 @@ def _cp1252_specials() -> tuple[str, str]:
 CP1252_FROM, CP1252_TO = _cp1252_specials()
 SUSPECT = r"[^\x00-\x7F]"
 PENALTY = 100
-REPAIR_PASSES = 3
 
 
 def cost(c) -> Column:
@@ -47,24 +46,22 @@ def _reread(single_byte_text: Column) -> Column:
     return F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string"))
 
 
+def _cheapest(text: Column) -> Column:
+    """The cheapest of a text and its two re-readings; the first one of equals."""
+    mapped = F.translate(text, CP1252_FROM, CP1252_TO)
+    single = "^[\\x00-\\xFF]*$"
+    readings = [text, F.when(text.rlike(single), _reread(text)), F.when(mapped.rlike(single), _reread(mapped))]
+    options = [F.when(r.isNotNull(), F.struct(cost(r).alias("cost"), F.lit(i).alias("at"), r.alias("text"))) for i, r in enumerate(readings)]
+    return F.array_min(F.array(*options))["text"]
+
+
 def repair_column(df: DataFrame, source: str, target: str) -> DataFrame:
-    """``df`` with ``target`` holding the cheapest reading of ``source``.
+    """``df`` with ``target`` holding the cheapest reading of ``source``, reread until nothing changes.
 
-    Each pass is its own projection, so every candidate is computed once per row.
+    Each wrong decoding at least doubled the number of non-ASCII characters, so their logarithm
+    bounds the number of readings that a text can need.
     """
-    cur = "_moji_cur"
-    out = df.withColumn(cur, F.col(source))
-    for _ in range(REPAIR_PASSES):
-        c = F.col(cur)
-        out = out.withColumn("_moji_l1", F.when(c.rlike(SUSPECT) & c.rlike("^[\\x00-\\xFF]*$"), _reread(c)))
-        mapped = F.translate(c, CP1252_FROM, CP1252_TO)
-        out = out.withColumn("_moji_w", F.when(c.rlike(SUSPECT) & mapped.rlike("^[\\x00-\\xFF]*$"), _reread(mapped)))
-        out = out.withColumn("_moji_cost", cost(c)).withColumn(
-            "_moji_best",
-            F.when(F.col("_moji_l1").isNotNull() & (cost(F.col("_moji_l1")) < F.col("_moji_cost")), F.col("_moji_l1")).otherwise(c),
-        )
-        best = F.col("_moji_best")
-        out = out.withColumn(
-            cur, F.when(F.col("_moji_w").isNotNull() & (cost(F.col("_moji_w")) < cost(best)), F.col("_moji_w")).otherwise(best)
-        ).drop("_moji_l1", "_moji_w", "_moji_cost", "_moji_best")
-    return out.withColumnRenamed(cur, target)
+    text = F.col(source)
+    suspects = F.regexp_count(text, F.lit(SUSPECT))
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(suspects)).cast("int"))
+    return df.withColumn(target, F.when(suspects > 0, F.aggregate(passes, text, lambda t, _: _cheapest(t))).otherwise(text))

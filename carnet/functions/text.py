@@ -96,14 +96,9 @@ def capitalize(c) -> Column:
 
 
 def _capitalize_piece(p: Column) -> Column:
-    """Capitalise a name piece; after an elided ``d'`` the next letter is the capital."""
-    pos = F.instr(p, "d'")
-    elided = F.concat(
-        F.lower(F.substring(p, 1, pos + 1)),
-        F.upper(F.substring(p, pos + 2, 1)),
-        F.lower(F.substring(p, pos + 3, 1 << 30)),
-    )
-    return F.when(pos > 0, elided).otherwise(capitalize(p))
+    """Capitalise a name piece; a leading elided ``d'`` stays small and the letter after it is the capital."""
+    elided = F.lower(F.substring(p, 1, 2)) == "d'"
+    return F.when(elided, F.concat(F.lit("d'"), capitalize(F.substring(p, 3, 1 << 30)))).otherwise(capitalize(p))
 
 
 # Runs of one to four of - / _ : # ~, or two to four of ' , ; separate the parts of a name.

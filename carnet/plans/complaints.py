@@ -12,7 +12,7 @@ from carnet.plans.common import run_folder, table, written
 from carnet.plans.exports import folder_text
 
 COMPLAINT_SOURCE = "PLAI"
-MAX_ADDRESS, MAX_DOMAIN = 100, 60
+MAX_ADDRESS = 100
 
 
 def complaint_rows(lines: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def apply_complaints(contacts: DataFrame, outcomes: DataFrame) -> DataFrame:
     fresh = outcomes.where(F.col("outcome") == "new").select(
         "contact_id",
         "email",
-        F.substring(email_domain(F.col("email")), 1, MAX_DOMAIN).alias("domain"),
+        email_domain(F.col("email")).alias("domain"),
         F.lit(True).alias("ok_mot"),
         F.lit(False).alias("ok_plainte"),
         F.lit(0).alias("multi"),

@@ -30,10 +30,10 @@ def folder_text(lines: DataFrame, folder: str, force_latin1: bool = False) -> Da
 
 
 def export_rows(lines: DataFrame) -> DataFrame:
-    """Data lines of earlier exports (header skipped), comma-split into positional ``fields``."""
+    """Data lines of earlier exports, comma-split into positional ``fields``; a first line that is a header is skipped."""
     rows = folder_text(lines, "exports")
     rows = rows.withColumn("fields", F.split("text", ",", -1))
-    header = F.lower(F.trim(F.get(F.col("fields"), 0))) == "mail"
+    header = (F.col("line_no") == F.col("first_line")) & (F.lower(F.trim(F.get(F.col("fields"), 0))) == "mail")
     return rows.where(~F.coalesce(header, F.lit(False)))
 
 
@@ -142,9 +142,10 @@ def audience(lines: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, sep: str, header: bool = True, null_value: str = "") -> None:
-    df.write.mode("overwrite").option("sep", sep).option("header", header).option("nullValue", null_value).option(
-        "emptyValue", ""
-    ).csv(path)
+    """Writes delimited text that keeps every value: outer white space stays, quotes inside a value are doubled."""
+    options = {"sep": sep, "header": header, "nullValue": null_value, "emptyValue": "", "escape": '"'}
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(**options, **keep).csv(path)
 
 
 def export_audience(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +226,7 @@ INTEREST_PASSTHROUGH = ["email", "civilite", "nom", "prenom", "zip", "tel1", "te
 
 
 def _counter(v: Column) -> Column:
-    return F.when(v.rlike("^[0-9]+$"), v.try_cast("int")).otherwise(F.lit(0))
+    return F.when(v.rlike("^[0-9]+$"), v.try_cast("long")).otherwise(F.lit(0).cast("long"))
 
 
 def interest_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -269,11 +270,13 @@ def interest_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         ids,
         lambda k: F.struct(
             k.alias("key"),
-            F.aggregate(F.filter(weighted, lambda w: w["k"] == k), F.lit(0), lambda acc, w: acc + w["v"]).alias("value"),
+            F.aggregate(F.filter(weighted, lambda w: w["k"] == k), F.lit(0).cast("long"), lambda acc, w: acc + w["v"]).alias("value"),
         ),
     )
     positive = F.filter(sums, lambda s: s["value"] > 0)
-    scores = F.when(F.size(positive) > 0, F.map_from_entries(F.array_sort(positive)))
+    # A sum beyond the range of a score has no score, but its interest stays.
+    fitting = F.transform(positive, lambda s: F.struct(s["key"].alias("key"), s["value"].try_cast("int").alias("value")))
+    scores = F.when(F.size(positive) > 0, F.map_from_entries(F.array_sort(fitting)))
     out = rows.select(
         "file_name",
         "line_no",

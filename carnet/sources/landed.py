@@ -239,6 +239,24 @@ def folder_text(lines: DataFrame, folder: str) -> DataFrame:
     return with_file_facts(folder_lines(lines, folder))
 
 
+# Stands for a delimiter outside quotes; a code point that no text may contain.
+FIELD_MARK = "\ufdd0"
+# A quoted run up to its closing quote, and one whose last doubled quote has to serve as the closing one.
+# Both take time in proportion to the field and no stack space.
+CLOSED_RUN = r'^"((?:[^"]++|"")*+)"(.*)$'
+OPEN_RUN = r'^"([\s\S]*)"("[^"]*)$'
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without the quotes of the run that opens it."""
+
+    def without(run: str) -> Column:
+        inside = F.replace(F.regexp_extract(field, run, 1), F.lit('""'), F.lit('"'))
+        return F.concat(inside, F.regexp_extract(field, run, 2))
+
+    return F.when(field.rlike(CLOSED_RUN), without(CLOSED_RUN)).when(field.rlike(OPEN_RUN), without(OPEN_RUN)).otherwise(field)
+
+
 def split_fields(text: Column, delimiter: Column) -> Column:
     """Positional fields of a delimited line, ``"`` quoting honoured, empty fields null.
 
@@ -247,15 +265,13 @@ def split_fields(text: Column, delimiter: Column) -> Column:
     (``""`` inside stands for one ``"``); text after the closing quote is kept.
     """
     plain = F.split(text, F.concat(F.lit("[\\"), delimiter, F.lit("]")), -1)
-    outside_quotes = F.concat(F.lit("[\\"), delimiter, F.lit('](?=(?:[^"]*"[^"]*")*[^"]*$)'))
-    lead = r'^"((?:[^"]|"")*)"(.*)$'
-    quoted = F.transform(
-        F.split(text, outside_quotes, -1),
-        lambda v: F.when(
-            v.rlike(lead),
-            F.concat(F.replace(F.regexp_extract(v, lead, 1), F.lit('""'), F.lit('"')), F.regexp_extract(v, lead, 2)),
-        ).otherwise(v),
+    # Between quotes, every second piece lies outside them, counted from the end of the line.
+    pieces = F.split(text, '"', -1)
+    marked = F.transform(
+        pieces,
+        lambda piece, i: F.when((F.size(pieces) - i) % 2 == 1, F.replace(piece, delimiter, F.lit(FIELD_MARK))).otherwise(piece),
     )
+    quoted = F.transform(F.split(F.array_join(marked, '"'), FIELD_MARK, -1), _unquoted)
     fields = F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
     return F.transform(fields, lambda v: F.when(v != "", v))
 
