@@ -8,6 +8,7 @@ them, and chains of pairs form classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ MIN_SIMILARITY = 0.8
 VALUES, BAND = 64, 4
 #: Texts of a group of near-duplicates with which each of its texts is compared first.
 PICKS = 4
+#: Texts whose shingles a task remembers while it compares pairs, and how long these may be.
+REMEMBERED, SHORT_CHARS = 4096, 10_000
 
 
 def shingle_counts(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -100,13 +103,13 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 @F.pandas_udf(BooleanType())
 def are_similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     hashes = WordHashes()
+    remembered = lru_cache(REMEMBERED)(lambda text: shingle_counts(text, hashes))
+
+    def counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+        return remembered(text) if len(text) <= SHORT_CHARS else shingle_counts(text, hashes)
+
     for left, right in batches:
-        last, counts, out = None, None, []
-        for a, b in zip(left, right, strict=True):
-            if b != last:  # neighbours often share their right side
-                last, counts = b, shingle_counts(b, hashes)
-            out.append(similarity(shingle_counts(a, hashes), counts) >= MIN_SIMILARITY)
-        yield pd.Series(out, dtype=bool)
+        yield pd.Series([similarity(counts(a), counts(b)) >= MIN_SIMILARITY for a, b in zip(left, right, strict=True)], dtype=bool)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
