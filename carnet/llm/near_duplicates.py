@@ -8,14 +8,11 @@ them, and chains of pairs form classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from carnet.llm.tables import read
 from carnet.llm.word_hashes import WordHashes, chunks, mixed, windows
@@ -28,8 +25,8 @@ MIN_SIMILARITY = 0.8
 VALUES, BAND = 64, 4
 #: Texts of a group of near-duplicates with which each of its texts is compared first.
 PICKS = 4
-#: Texts whose shingles a task remembers while it compares pairs, and how long these may be.
-REMEMBERED, SHORT_CHARS = 4096, 10_000
+#: Texts of a bucket that one task holds while it compares others with them; larger buckets are split.
+BLOCK_TEXTS = 256
 
 
 def shingle_counts(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -93,64 +90,83 @@ def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names[:-1], "bands"])
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """The weighted Jaccard similarity of two multisets of shingles."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    return shared / max(1, a[1].sum() + b[1].sum() - shared)
-
-
-@F.pandas_udf(BooleanType())
-def are_similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last column, a text, by its shingles. One that occurs ``n`` times gives ``n`` different numbers."""
     hashes = WordHashes()
-    remembered = lru_cache(REMEMBERED)(lambda text: shingle_counts(text, hashes))
-
-    def counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-        return remembered(text) if len(text) <= SHORT_CHARS else shingle_counts(text, hashes)
+    for batch in batches:
+        *others, column = batch.columns
+        for first, texts in chunks(column.to_pylist()):
+            sets = []
+            for text in texts:
+                keys, counts = shingle_counts(text, hashes)
+                nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                sets.append(mixed(np.repeat(keys, counts) + nth.astype(np.uint64)).view(np.int64))
+            arrays = [x.slice(first, len(texts)) for x in others] + [pa.array(sets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names[:-1], "shingles"])
 
-    for left, right in batches:
-        yield pd.Series([similarity(counts(a), counts(b)) >= MIN_SIMILARITY for a, b in zip(left, right, strict=True)], dtype=bool)
 
+def are_similar(a: str, b: str) -> Column:
+    """Whether two columns of ``shingle_sets`` have a Jaccard similarity of ``MIN_SIMILARITY``, in whole numbers.
 
-def confirmed(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
-    """The ``pairs`` of text ids ``(a, b)`` whose texts are near-duplicates. Only texts in a pair travel."""
-    pairs = written(pairs, f"{folder}/pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text").join(ids, "text_id", "left_semi")
-    texts = written(texts.dropDuplicates(["text_id"]), f"{folder}/texts")
-    left, right = (texts.select(F.col("text_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    similar = pairs.join(left, "a").join(right, "b").where(are_similar("text_a", "text_b"))
-    return written(similar.select("a", "b"), f"{folder}/links")
+    As each occurrence is an element of its own, this is the weighted similarity of the multisets. Sizes that
+    differ too much rule a pair out before its elements are compared.
+    """
+    percent, sizes = round(100 * MIN_SIMILARITY), (F.size(a), F.size(b))
+    possible = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    return possible & ((100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (sizes[0] + sizes[1]))
 
 
 def classes_of(signed: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """``(text_id, class_id)`` of all texts that have a near-duplicate among ``signed`` ``(text_id, bands)``.
 
     Texts that share a band form a bucket. First each is compared with a few texts of its buckets that hashes
-    pick, so a bucket of any size gives a few pairs for each text. That joins nearly all that belongs
+    pick, so a bucket of any size gives a few pairs for each text. That joins most of what belongs
     together. In each bucket the texts outside its largest class are then compared with all texts of other
-    classes, so no link between two classes is lost.
+    classes, so no link between two classes is lost. Only pairs that prove similar leave that join.
     """
     members = signed.select("text_id", F.posexplode("bands").alias("at", "band"))
     order = F.struct(F.xxhash64("text_id", F.col("at") % PICKS), "text_id")
     picked = members.groupBy("band").agg(F.min(order).text_id.alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(members.join(picked, "band").select("band", "text_id", "first"), f"{folder}/buckets")
+    buckets = written(members.join(picked, "band").select("band", "at", "text_id", "first"), f"{folder}/buckets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
+    texts = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
+    sets = written(texts.mapInArrow(shingle_sets, "text_id bigint, shingles array<bigint>"), f"{folder}/shingles")
+
     pairs = buckets.where("text_id <> first").select(F.greatest("text_id", "first").alias("a"), F.least("text_id", "first").alias("b"))
-    links = confirmed(pairs.distinct(), docs, f"{folder}/first")
+    left, right = (sets.toDF(c, f"shingles_{c}") for c in "ab")
+    similar = pairs.distinct().join(left, "a").join(right, "b").where(are_similar("shingles_a", "shingles_b"))
+    links = written(similar.select("a", "b"), f"{folder}/first-links")
     classes = connected(links, f"{folder}/first")
 
-    placed = buckets.join(classes, "text_id", "left").select("band", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
+    placed = buckets.join(classes, "text_id", "left").select("band", "at", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
     placed = written(placed, f"{folder}/placed")
-    sizes = placed.groupBy("band", "class_id").count()
-    largest = sizes.groupBy("band").agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"), F.count("*").alias("n"))
-    outside = placed.join(largest.where("n > 1"), "band").where("class_id <> largest")
-    others = placed.select("band", F.col("text_id").alias("other"), F.col("class_id").alias("other_class"))
-    pairs = outside.join(others, "band").where("class_id <> other_class")
-    pairs = pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
-    more = confirmed(pairs.join(links, ["a", "b"], "left_anti"), docs, f"{folder}/more")
+    more = written(links_between_classes(placed, signed.join(sets, "text_id")), f"{folder}/more-links")
     return classes if more.isEmpty() else connected(links.union(more), f"{folder}/more")
 
 
+def links_between_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs ``(a, b)`` of different classes that share a bucket of ``placed`` ``(band, at, text_id, class_id)``.
+
+    ``texts`` has the ``bands`` and ``shingles`` of each text. A pair is compared only in the first bucket that it
+    shares. The texts of a large bucket are dealt into blocks, and each text outside the largest class visits all.
+    """
+    sizes = placed.groupBy("band", "class_id").count()
+    largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
+    blocks = F.ceil(F.sum("count") / BLOCK_TEXTS).cast("int").alias("blocks")
+    split = sizes.groupBy("band").agg(largest, blocks, F.count("*").alias("classes")).where("classes > 1")
+    rows = placed.join(split, "band").join(texts, "text_id").withColumn("earlier", F.slice("bands", 1, F.col("at")))
+    rows = rows.select("band", "text_id", "class_id", "largest", "blocks", "earlier", "shingles")
+    outside = rows.where("class_id <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = rows.select(
+        "band", F.pmod(F.xxhash64("text_id"), "blocks").cast("int").alias("block"), F.col("text_id").alias("other"),
+        F.col("class_id").alias("other_class"), F.col("earlier").alias("other_earlier"), F.col("shingles").alias("other_shingles"),
+    )
+    once = (F.col("other_class") == F.col("largest")) | (F.col("text_id") < F.col("other"))
+    once &= (F.col("class_id") != F.col("other_class")) & ~F.arrays_overlap("earlier", "other_earlier")
+    found = outside.join(others, ["band", "block"]).where(once & are_similar("shingles", "other_shingles"))
+    return found.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"))
+
+
 def connected(pairs: DataFrame, folder: str) -> DataFrame:
     """``(text_id, class_id)``: for each text in ``pairs`` the smallest id that chains of pairs lead to.
 

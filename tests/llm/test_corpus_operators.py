@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,15 +25,37 @@ def edited(text, n):
     return " ".join(words)
 
 
+def shingles(text):
+    words = text.lower().split()
+    size = min(5, len(words))
+    return Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+
+
+def similarity(a, b):
+    return (a & b).total() / (a | b).total()
+
+
+def classes(texts):
+    """The smallest index that chains of similar texts lead to, from all pairs."""
+    counts = {i: shingles(t) for i, t in enumerate(texts) if t and t.strip()}
+    found = {i: i for i in range(len(texts))}
+    for i in counts:
+        for j in counts:
+            if j < i and found[i] != found[j] and similarity(counts[i], counts[j]) >= 0.8:
+                low, high = sorted((found[i], found[j]))
+                found = {k: low if v == high else v for k, v in found.items()}
+    return found
+
+
 def test_signatures_estimate_weighted_similarity(monkeypatch):
     monkeypatch.setattr(near_duplicates, "VALUES", 2048)
     base = prose(300)
     texts, hashes = [base, edited(base, 8), base + " " + base, "same " * 500 + base], WordHashes()
     signatures = near_duplicates.signatures(texts, hashes)
-    counts = [near_duplicates.shingle_counts(text, hashes) for text in texts]
+    counts = [shingles(text) for text in texts]
     for i in range(4):
         for j in range(i):
-            assert abs((signatures[i] == signatures[j]).mean() - near_duplicates.similarity(counts[i], counts[j])) < 0.05
+            assert abs((signatures[i] == signatures[j]).mean() - similarity(counts[i], counts[j])) < 0.05
 
 
 def test_duplicate_classes(spark):
@@ -43,14 +66,7 @@ def test_duplicate_classes(spark):
         drift.append(edited(drift[-1], 3))
     texts += drift[1:]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, class_id int")
-    hashes = WordHashes()
-    counts = {i: near_duplicates.shingle_counts(t, hashes) for i, t in enumerate(texts) if t and t.strip()}
-    expected = {i: i for i in range(len(texts))}
-    for i in counts:
-        for j in counts:
-            if j < i and near_duplicates.similarity(counts[i], counts[j]) >= 0.8:
-                low, high = sorted((expected[i], expected[j]))
-                expected = {k: low if v == high else v for k, v in expected.items()}
+    expected = classes(texts)
     assert {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(docs).collect()} == expected
     kept = near_duplicates.keep_one_of_each(docs.union(docs.where("doc_id = 0")))
     assert kept.columns == docs.columns
@@ -58,6 +74,16 @@ def test_duplicate_classes(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_large_group_of_texts_that_are_barely_alike(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    base = prose(120)
+    texts = [edited(base, RANDOM.randrange(1, 8)) for _ in range(150)]
+    expected = classes(texts)
+    assert 5 < len(set(expected.values())) < 145
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(docs).collect()} == expected
+
+
 def test_benchmark_leaks(spark):
     question = "On Monday Alice bought 12 apples and 7 pears for 30 dollars while Bob sold 12 of his plums"
     changed = question.replace("Alice", "Maria").replace("12", "45").replace("dollars", "euros")
