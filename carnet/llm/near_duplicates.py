@@ -135,20 +135,23 @@ def classes_of(signed: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     pairs = buckets.where("text_id <> first").select(F.greatest("text_id", "first").alias("a"), F.least("text_id", "first").alias("b"))
     left, right = (sets.toDF(c, f"shingles_{c}") for c in "ab")
     similar = pairs.distinct().join(left, "a").join(right, "b").where(are_similar("shingles_a", "shingles_b"))
-    links = written(similar.select("a", "b"), f"{folder}/first-links")
-    classes = connected(links, f"{folder}/first")
+    classes = connected(written(similar.select("a", "b"), f"{folder}/first-links"), f"{folder}/first")
 
     placed = buckets.join(classes, "text_id", "left").select("band", "at", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
     placed = written(placed, f"{folder}/placed")
-    more = written(links_between_classes(placed, signed.join(sets, "text_id")), f"{folder}/more-links")
-    return classes if more.isEmpty() else connected(links.union(more), f"{folder}/more")
+    more = written(linked_classes(placed, signed.join(sets, "text_id")), f"{folder}/more-links")
+    if more.isEmpty():
+        return classes
+    joined = connected(more, f"{folder}/more").toDF("class_id", "joined")
+    texts = placed.select("text_id", "class_id").distinct().join(joined, "class_id", "left")
+    return texts.select("text_id", F.coalesce("joined", "class_id").alias("class_id"))
 
 
-def links_between_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similar pairs ``(a, b)`` of different classes that share a bucket of ``placed`` ``(band, at, text_id, class_id)``.
+def linked_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of classes with similar texts in one bucket of ``placed`` ``(band, at, text_id, class_id)``.
 
-    ``texts`` has the ``bands`` and ``shingles`` of each text. A pair is compared only in the first bucket that it
-    shares. The texts of a large bucket are dealt into blocks, and each text outside the largest class visits all.
+    ``texts`` has the ``bands`` and ``shingles`` of each text. Two texts are compared only in the first bucket that
+    they share. The texts of a large bucket are dealt into blocks, and each text outside the largest class visits all.
     """
     sizes = placed.groupBy("band", "class_id").count()
     largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
@@ -164,7 +167,7 @@ def links_between_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
     once = (F.col("other_class") == F.col("largest")) | (F.col("text_id") < F.col("other"))
     once &= (F.col("class_id") != F.col("other_class")) & ~F.arrays_overlap("earlier", "other_earlier")
     found = outside.join(others, ["band", "block"]).where(once & are_similar("shingles", "other_shingles"))
-    return found.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"))
+    return found.select(F.greatest("class_id", "other_class").alias("a"), F.least("class_id", "other_class").alias("b")).distinct()
 
 
 def connected(pairs: DataFrame, folder: str) -> DataFrame:
