@@ -224,20 +224,7 @@ def in_range(df: DataFrame, first_day: str | None, last_day: str | None) -> Data
     return df
 
 
-def new_keys(batch: DataFrame, sink: str, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose keys are not yet in the Parquet folder ``sink`` (replays add nothing)."""
-    spark = batch.sparkSession
-    if path_exists(spark, sink):
-        done = spark.read.parquet(sink).select(*keys)
-        return batch.join(done, [batch[k].eqNullSafe(done[k]) for k in keys], "left_anti")
-    return batch
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)

@@ -1,9 +1,12 @@
 """Streaming ingestion of the daily feeds into the base.
 
-Each micro-batch (``foreachBatch``) re-reads the tables it depends on, so it sees the
-contacts and campaigns created by earlier batches. Every append is keyed: a batch first
-drops the rows whose key is already stored, so a replayed epoch or a re-delivered file
-adds nothing. Per-table outputs live under one folder:
+Each micro-batch (``foreachBatch``) sees the contacts and campaigns created by earlier ones. Its rows
+of every table go to a partition of its own, which a batch that runs again after a crash replaces, so a
+restart leaves the same tables as a run without one. Lines seen in earlier batches are skipped, so a
+re-delivered file adds nothing. The output folder also holds the position in the feed: the next run with
+the same folder resumes there. Syncs that share a folder run one after the other.
+
+Per-table outputs live under one folder:
 
 ``lines_seen``, ``feed``, ``unsubscribes``, ``opens``, ``campaigns``, ``contacts``,
 ``contact_hashes``, ``contact_sources``, ``statuses``, ``rejects``, ``load_reports``.
@@ -13,8 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from carnet.functions.email import normalize_email
 from carnet.operators.joins import known_addresses
 from carnet.streaming.feeds import (
     FEED_SENDER_ID,
@@ -26,7 +29,6 @@ from carnet.streaming.feeds import (
     feed_stream,
     in_range,
     load_report,
-    new_keys,
     parsed_feed,
     path_exists,
     run_available,
@@ -36,8 +38,30 @@ from carnet.streaming.feeds import (
 LINE_KEYS = ["brand", "file_name", "line_no"]
 
 
-def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+class BatchTables:
+    """The tables under ``out`` as micro-batch ``batch`` of ``job`` reads and writes them."""
+
+    def __init__(self, out: str, job: str, batch: int) -> None:
+        self.out, self.job, self.batch = out, job, batch
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """The batch's rows of a table, in place of those that an interrupted try left."""
+        df.write.mode("overwrite").parquet(f"{self.out}/{name}/job={self.job}/batch={self.batch}")
+
+    def earlier(self, name: str, like: DataFrame) -> DataFrame:
+        """What other batches wrote to a table, with the columns of ``like``; no rows if there is no such table."""
+        spark, path = like.sparkSession, f"{self.out}/{name}"
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], like.schema)
+        fields = [StructField(f.name, f.dataType) for f in like.schema]
+        schema = StructType([*fields, StructField("job", StringType()), StructField("batch", LongType())])
+        own = (F.col("job") == self.job) & (F.col("batch") >= self.batch)
+        return spark.read.schema(schema).parquet(path).where(~own).select(*like.columns)
+
+    def new(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """The rows of ``df`` whose keys no other batch wrote to a table."""
+        done = self.earlier(name, df.select(*keys))
+        return df.join(done, [df[k].eqNullSafe(done[k]) for k in keys], "left_anti")
 
 
 def _materialised(df: DataFrame) -> DataFrame:
@@ -56,42 +80,37 @@ def read_daily_feed_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Consume feed files of an inclusive day range once each; return the parsed lines."""
-    sink = f"{out}/feed"
-
     def batch(df: DataFrame, epoch: int) -> None:
+        tables = BatchTables(out, "feed", epoch)
         rows = in_range(df, first_day, last_day).dropDuplicates(LINE_KEYS)
-        rows = _materialised(new_keys(rows, sink, LINE_KEYS))
-        _append(parsed_feed(rows), sink)
+        rows = _materialised(tables.new(rows, "feed", LINE_KEYS))
+        tables.write(parsed_feed(rows), "feed")
 
     run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_feed", batch)
-    return spark.read.parquet(sink)
-
+    return spark.read.parquet(f"{out}/feed").drop("job", "batch")
 
-def _current_contacts(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
-    """The base plus the contacts enrolled by earlier batches."""
-    cols = base.select("contact_id", "email")
-    enrolled = f"{out}/contacts"
-    if path_exists(spark, enrolled):
-        cols = cols.unionByName(spark.read.parquet(enrolled).select("contact_id", "email"))
-    return cols
 
+def _enroll(tables: BatchTables, events: DataFrame, base: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Enroll unknown usable addresses once: write contacts, hashes and links to the feed source.
 
-def _enroll(spark: SparkSession, events: DataFrame, base: DataFrame, sources: DataFrame, out: str) -> None:
-    """Enroll unknown usable addresses once: contact, hash, feed source link, opt-in and sender rows."""
-    current = _current_contacts(spark, base, out)
+    Returns ``(contact_id, email)`` of all contacts, those enrolled now included, and the opt-in and sender
+    rows that the caller writes with the batch's other statuses.
+    """
+    base = base.select("contact_id", "email")
+    current = base.unionByName(tables.earlier("contacts", base))
     fresh = enrollments(events, current).checkpoint(eager=True)
-    _append(
+    tables.write(
         fresh.select(
             "contact_id", "email", F.get(F.split("email", "@"), 1).alias("domain"), F.lit(True).alias("ok_mot"),
             F.lit(True).alias("ok_plainte"), F.lit(0).alias("multi"),
         ),
-        f"{out}/contacts",
+        "contacts",
     )
-    _append(fresh.select("contact_id", "md5"), f"{out}/contact_hashes")
+    tables.write(fresh.select("contact_id", "md5"), "contact_hashes")
     # Source codes are unique, so the filtered side holds at most one row.
     feed_source = sources.where(F.col("code") == FEED_SOURCE).select("code", "source_id")
     links = fresh.select("contact_id", F.lit(FEED_SOURCE).alias("code")).join(F.broadcast(feed_source), "code")
-    _append(links.select("contact_id", "source_id"), f"{out}/contact_sources")
+    tables.write(links.select("contact_id", "source_id"), "contact_sources")
     statuses = fresh.select(
         "contact_id", F.lit("optin").alias("status"), F.col("optin_id").cast("int").alias("dim_id"),
         F.col("first_day").alias("status_date"), F.lit(None).cast("string").alias("comment"),
@@ -101,7 +120,7 @@ def _enroll(spark: SparkSession, events: DataFrame, base: DataFrame, sources: Da
             F.col("first_day").alias("status_date"), F.lit(None).cast("string").alias("comment"),
         )
     )
-    _append(statuses, f"{out}/statuses")
+    return current.unionByName(fresh.select("contact_id", "email")), statuses
 
 
 def sync_unsubscribes(
@@ -112,29 +131,28 @@ def sync_unsubscribes(
     base_known = known_addresses(contacts).select("email", F.lit(True).alias("_known"))
 
     def batch(df: DataFrame, epoch: int) -> None:
+        tables = BatchTables(out, "unsubscribes", epoch)
         lines = df.where(F.col("file_name").startswith(UNSUBSCRIBE_PREFIX)).dropDuplicates(LINE_KEYS)
-        lines = _materialised(new_keys(lines, f"{out}/lines_seen", LINE_KEYS))
+        lines = _materialised(tables.new(lines, "lines_seen", LINE_KEYS))
         ev = feed_events(lines, dimensions).withColumn("comment", F.when(F.col("field_3") != "", F.col("field_3")))
         ok = F.coalesce(F.instr("email", "@") > 0, F.lit(False))
-        _append(ev.where(~ok).select(*LINE_KEYS, F.lit("no_at").alias("reason")), f"{out}/rejects")
+        tables.write(ev.where(~ok).select(*LINE_KEYS, F.lit("no_at").alias("reason")), "rejects")
         accepted = ev.where(ok)
-        _enroll(spark, accepted, contacts, sources, out)
-        current = known_addresses(_current_contacts(spark, contacts, out))
+        current, statuses = _enroll(tables, accepted, contacts, sources)
+        current = known_addresses(current)
         unsub = accepted.select("email", "optin_id", "event_time", "comment").distinct()
-        unsub = new_keys(unsub, f"{out}/unsubscribes", ["email", "optin_id", "event_time", "comment"])
+        unsub = tables.new(unsub, "unsubscribes", ["email", "optin_id", "event_time", "comment"])
         unsub = unsub.join(base_known, "email", "left").join(current, "email", "left").select(
             "email", "optin_id", "event_time", "comment", F.col("_known").isNull().alias("is_new"), "contact_id"
         ).checkpoint(eager=True)
-        _append(unsub, f"{out}/unsubscribes")
-        _append(
-            unsub.where(F.col("contact_id").isNotNull()).select(
-                "contact_id", F.lit("unsubscribe").alias("status"), F.col("optin_id").alias("dim_id"),
-                F.to_date("event_time").alias("status_date"), "comment",
-            ),
-            f"{out}/statuses",
+        tables.write(unsub, "unsubscribes")
+        unsubscribed = unsub.where(F.col("contact_id").isNotNull()).select(
+            "contact_id", F.lit("unsubscribe").alias("status"), F.col("optin_id").alias("dim_id"),
+            F.to_date("event_time").alias("status_date"), "comment",
         )
-        _append(load_report(lines, contacts), f"{out}/load_reports")
-        _append(lines.select(*LINE_KEYS), f"{out}/lines_seen")
+        tables.write(statuses.unionByName(unsubscribed), "statuses")
+        tables.write(load_report(lines, contacts), "load_reports")
+        tables.write(lines.select(*LINE_KEYS), "lines_seen")
 
     run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_unsubscribes", batch)
     return spark.read.parquet(f"{out}/unsubscribes").select("email", "optin_id", "event_time", "comment", "is_new")
@@ -148,22 +166,21 @@ def sync_opens(
     base_known = known_addresses(contacts).select("email", F.lit(True).alias("_known"))
 
     def batch(df: DataFrame, epoch: int) -> None:
+        tables = BatchTables(out, "opens", epoch)
         lines = df.where(F.col("file_name").startswith(OPEN_PREFIX)).dropDuplicates(LINE_KEYS)
-        lines = _materialised(new_keys(lines, f"{out}/opens", LINE_KEYS))
+        lines = _materialised(tables.new(lines, "lines_seen", LINE_KEYS))
         ev = feed_events(lines, dimensions).withColumn("external_id", F.col("field_3").try_cast("bigint"))
         ok = F.coalesce(F.instr("email", "@") > 0, F.lit(False)) & F.col("external_id").isNotNull()
-        _append(ev.where(~ok).select(*LINE_KEYS, F.lit("rejected").alias("reason")), f"{out}/rejects")
+        tables.write(ev.where(~ok).select(*LINE_KEYS, F.lit("rejected").alias("reason")), "rejects")
         accepted = ev.where(ok)
-        camp_path = f"{out}/campaigns"
-        have = path_exists(spark, camp_path)
-        stored = spark.read.parquet(camp_path) if have else campaigns.select(
-            "campaign_id", F.col("optin_id").cast("int"), "external_id", "name"
-        )
-        known_campaigns = upsert_campaigns(lines, stored, dimensions).checkpoint(eager=True)
-        created = known_campaigns.join(stored.select("campaign_id"), "campaign_id", "left_anti") if have else known_campaigns
-        _append(created, camp_path)
-        _enroll(spark, accepted, contacts, sources, out)
-        current = known_addresses(_current_contacts(spark, contacts, out))
+        stored = campaigns.select("campaign_id", F.col("optin_id").cast("int"), "external_id", "name")
+        earlier = tables.earlier("campaigns", stored)
+        first = earlier.isEmpty()  # the first batch also writes the campaigns known before
+        known_campaigns = upsert_campaigns(lines, stored if first else earlier, dimensions).checkpoint(eager=True)
+        created = known_campaigns if first else known_campaigns.join(earlier, "campaign_id", "left_anti")
+        tables.write(created, "campaigns")
+        current, statuses = _enroll(tables, accepted, contacts, sources)
+        current = known_addresses(current)
         opens = (
             accepted.join(base_known, "email", "left")
             .join(current, "email", "left")
@@ -176,13 +193,11 @@ def sync_opens(
                 F.col("_known").isNull().alias("is_new"), "contact_id", "campaign_id",
             )
         )
-        _append(opens, f"{out}/opens")
+        tables.write(statuses, "statuses")
+        tables.write(opens, "opens")
+        tables.write(lines.select(*LINE_KEYS), "lines_seen")
 
     run_available(feed_stream(spark, feed_path, schema, files_per_batch), f"{out}/_checkpoint_opens", batch)
     return spark.read.parquet(f"{out}/opens").select(
         *LINE_KEYS, "email", "optin_id", "external_id", "event_time", "ip", "os", "browser", "is_new"
     )
-
-
-def normalized_first_field(df: DataFrame) -> DataFrame:
-    return df.withColumn("email", normalize_email(F.col("field_1")))

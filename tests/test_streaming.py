@@ -39,7 +39,7 @@ def landed(spark, data_dir, tmp_path_factory):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.drop("job", "batch").collect()), key=repr)
 
 
 def test_unsubscribes_day_by_day(spark, landed):
@@ -83,3 +83,33 @@ def test_opens_day_by_day_and_replay(spark, landed):
     assert created == list(range(max(stored) + 1, max(stored) + 1 + len(created)))
     # a restart over the same files finds nothing new
     assert _rows(run("daily", 1, out_day)) == by_day
+
+
+@pytest.mark.parametrize("job", ["unsubscribes", "opens"])
+def test_a_crash_before_any_table_write_loses_and_repeats_nothing(spark, landed, monkeypatch, job):
+    def run(out):
+        bases = [landed["known_contacts"], *([landed["known_campaigns"]] if job == "opens" else [])]
+        sync_job = sync.sync_opens if job == "opens" else sync.sync_unsubscribes
+        return sync_job(spark, landed["whole"], landed["schema"], *bases, landed["known_sources"], landed["dimension_codes"], out)
+
+    clean, broken = f"{landed['out']}/{job}-clean", f"{landed['out']}/{job}-broken"
+    run(clean)
+    write, crashed = sync.BatchTables.write, set()
+
+    def write_or_crash(self, df, name):
+        if name not in crashed:
+            crashed.add(name)
+            raise RuntimeError("made-up crash")
+        write(self, df, name)
+
+    monkeypatch.setattr(sync.BatchTables, "write", write_or_crash)
+    names = {name for name in os.listdir(clean) if not name.startswith("_")}
+    for _ in names:
+        with pytest.raises(Exception, match="made-up crash"):
+            run(broken)
+    run(broken)
+    assert crashed == names and {"contact_hashes", "contact_sources", "statuses", "lines_seen"} <= names
+    for name in names:
+        rows = _rows(spark.read.parquet(f"{clean}/{name}"))
+        assert _rows(spark.read.parquet(f"{broken}/{name}")) == rows
+    assert _rows(spark.read.parquet(f"{clean}/contact_hashes"))
