@@ -136,25 +136,35 @@ def drop_already_loaded(spark: SparkSession, root: str) -> DataFrame:
     return new_identities(numbered, table(spark, root, "known_identities"))
 
 
-def satellites(numbered: DataFrame, identities: DataFrame, leads: DataFrame) -> dict[str, DataFrame]:
-    """Rows to append per satellite: identities, leads, mobiles, landlines and scores."""
+#: The stored table of each satellite of a contact.
+SATELLITES = {
+    "identities": "known_identities",
+    "leads": "known_leads",
+    "mobiles": "known_mobiles",
+    "landlines": "known_landlines",
+    "interest_scores": "known_scores",
+}
+
+
+def satellites(numbered: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows to append per satellite, without those ``stored`` already; its keys are those of ``SATELLITES``."""
     lead_rows = numbered.where(F.exists("columns", lambda c: c.isin("ip", "provenance", "date"))).select(
         "contact_id", C.clean_ip(F.col("ip")).alias("ip"), C.clean_provenance(F.col("provenance")).alias("origin"),
         C.clean_event_date(F.col("date")).alias("lead_time"),
     )
     lead_rows = drop_empty_payload(lead_rows, ["ip", "origin", "lead_time"]).distinct()
-    mobiles = drop_missing_keys(numbered.select("contact_id", CLEANERS["port"](F.col("port")).alias("port")), ["port"]).distinct()
+    mobiles = drop_missing_keys(numbered.select("contact_id", CLEANERS["port"](F.col("port")).alias("mobile")), ["mobile"]).distinct()
     landlines = numbered.select("contact_id", *[CLEANERS[c](F.col(c)).alias(c) for c in ("tel", "tel1", "tel2")])
     landlines = drop_empty_payload(landlines, ["tel", "tel1", "tel2"]).distinct()
     scores = numbered.select("contact_id", F.explode(score_entries(F.col("score"))).alias("e")).select(
         "contact_id", F.col("e.interest_id").alias("interest_id"), F.col("e.score").alias("score")
     ).distinct()
     return {
-        "identities": new_identities(numbered, identities),
-        "leads": _null_safe_anti(lead_rows, leads, ["contact_id", "ip", "origin", "lead_time"]),
-        "mobiles": mobiles,
-        "landlines": landlines,
-        "interest_scores": scores,
+        "identities": new_identities(numbered, stored["identities"]),
+        "leads": _null_safe_anti(lead_rows, stored["leads"], lead_rows.columns),
+        "mobiles": _null_safe_anti(mobiles, stored["mobiles"], mobiles.columns),
+        "landlines": _null_safe_anti(landlines, stored["landlines"], landlines.columns),
+        "interest_scores": _null_safe_anti(scores, stored["interest_scores"], scores.columns),
     }
 
 
@@ -171,7 +181,7 @@ def append_attributes(spark: SparkSession, root: str) -> DataFrame:
     numbered = numbered_rows(import_rows(spark, root), table(spark, root, "known_contacts"))
     numbered = written(numbered, run_folder(spark, "append_attributes") + "/numbered")
     out = None
-    sat = satellites(numbered, table(spark, root, "known_identities"), table(spark, root, "known_leads"))
+    sat = satellites(numbered, {name: table(spark, root, stored) for name, stored in SATELLITES.items()})
     base = run_folder(spark, "append_attributes")
     for name, df in sat.items():
         stored = written(df, f"{base}/{name}")
@@ -197,7 +207,8 @@ def import_files_into(spark: SparkSession, root: str, out: str) -> DataFrame:
     statuses, unresolved = status_rows(numbered, table(spark, root, "known_statuses"), table(spark, root, "dimension_codes"))
     statuses.write.mode("overwrite").parquet(f"{out}/statuses_appended")
     unresolved.write.mode("overwrite").parquet(f"{out}/rejects_status_codes")
-    for name, df in satellites(numbered, table(spark, root, "known_identities"), table(spark, root, "known_leads")).items():
+    known = {name: table(spark, root, stored) for name, stored in SATELLITES.items()}
+    for name, df in satellites(numbered, known).items():
         df.write.mode("overwrite").parquet(f"{out}/{name}_appended")
     flagged_contacts(numbered, contacts).write.mode("overwrite").parquet(f"{out}/contacts")
     return numbered.groupBy("email").agg(

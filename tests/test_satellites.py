@@ -1,0 +1,16 @@
+"""Attribute rows of imported lists: only what is not stored yet is appended."""
+
+from carnet.plans.common import table, written
+from carnet.plans.imports import import_rows
+from carnet.plans.pipeline import SATELLITES, numbered_rows, satellites
+
+
+def test_a_second_import_appends_no_attributes(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    numbered = written(numbered_rows(import_rows(spark, root), table(spark, root, "known_contacts")), f"{scratch}/numbered")
+    stored = {name: table(spark, root, stored) for name, stored in SATELLITES.items()}
+    appended = {name: written(df, f"{scratch}/{name}") for name, df in satellites(numbered, stored).items()}
+    for name, df in appended.items():
+        assert not df.isEmpty() and df.intersect(stored[name].select(*df.columns)).isEmpty(), name
+    after = {name: stored[name].select(*df.columns).union(df) for name, df in appended.items()}
+    assert {name: df.count() for name, df in satellites(numbered, after).items()} == dict.fromkeys(SATELLITES, 0)
