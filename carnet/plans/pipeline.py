@@ -276,10 +276,10 @@ def bulk_append_csv(spark: SparkSession, staged: str, target: DataFrame, sep: st
 
 
 def bulk_append(spark: SparkSession, root: str) -> DataFrame:
-    """Round trip of the lead table through a staged ``;`` file, appended to a copy by column name."""
+    """The lead table with a staged ``;`` file of the same rows appended by column name: each row twice."""
     leads = table(spark, root, "known_leads")
     folder = run_folder(spark, "bulk_append")
     write_csv(leads.select(*reversed(leads.columns)), f"{folder}/staged", ";", header=True, null_value="")
-    typed = bulk_append_csv(spark, f"{folder}/staged", leads)
-    typed.write.mode("append").parquet(f"{folder}/leads")
+    leads.write.parquet(f"{folder}/leads")
+    bulk_append_csv(spark, f"{folder}/staged", leads).write.mode("append").parquet(f"{folder}/leads")
     return spark.read.parquet(f"{folder}/leads")
