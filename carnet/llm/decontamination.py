@@ -2,13 +2,13 @@
 
 Words are reduced to templates, in which numbers, names and units are placeholders. Runs of template
 words that documents share with an item are lined up with it, and what fills the placeholders must be
-consistent: one number, name or unit of the item always became the same one.
+consistent: places where a number, name or unit of the item became another one than elsewhere do not count.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -97,15 +97,13 @@ class Items:
                     lined_up[row[1], at - row[2]].update(range(row[2], row[2] + size))
         best = {}
         for (item, shift), places in lined_up.items():
-            filled, changed = {}, False
-            for place in places:
-                old, new = bare(self.words[item][place]).lower(), bare(words[place + shift]).lower()
-                if filled.setdefault(old, new) != new:
-                    break
-                changed |= old != new
-            else:
-                same, was_changed = best.get(item, (set(), False))
-                best[item] = same | places, was_changed | changed
+            pairs = {place: (bare(self.words[item][place]).lower(), bare(words[place + shift]).lower()) for place in sorted(places)}
+            filled = {}
+            for (old, new), count in Counter(pairs.values()).items():
+                filled[old] = max(filled.get(old, (0, False, "")), (count, old == new, new))
+            fitting = {place for place, (old, new) in pairs.items() if filled[old][2] == new}
+            same, changed = best.get(item, (set(), False))
+            best[item] = same | fitting, changed or any(old != new for old, new in pairs.values())
         for item, (places, changed) in best.items():
             share = len(places) / len(self.words[item])
             if share >= MIN_SHARE or len(places) >= MIN_WORDS:

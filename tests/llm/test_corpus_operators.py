@@ -92,12 +92,20 @@ def test_benchmark_leaks(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(9, question), (8, None), (7, "too short")], "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.changed for row in decontamination.benchmark_leaks(docs, items).collect()}
-    assert found[0, 9] is False and found[1, 9] is True and {doc for doc, _ in found} <= {0, 1, 2}
+    assert found == {(0, 9): False, (1, 9): True, (2, 9): True}
     kept = decontamination.without_leaks(docs, items)
-    assert kept.columns == docs.columns and {3, 4, 5} <= {row.doc_id for row in kept.collect()}
+    assert kept.columns == docs.columns and {3, 4, 5} == {row.doc_id for row in kept.collect()}
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_a_conflicting_number_costs_its_own_place_only(spark):
+    question = "A shop sells packs of 2 pens and every pack of them costs 2 dollars so what do ten packs cost"
+    docs = spark.createDataFrame([(1, question.replace("costs 2", "costs 3"))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, question)], "item_id long, text string")
+    (row,) = decontamination.benchmark_leaks(docs, items).collect()
+    assert row.words == len(question.split()) - 1 and row.changed
+
+
 def test_packing_matches_the_tokenizer_and_fills_sequences(spark):
     tokenizers = pytest.importorskip("tokenizers")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
