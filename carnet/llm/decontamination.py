@@ -3,6 +3,7 @@
 Words are reduced to templates, in which numbers, names and units are placeholders. Runs of template
 words that documents share with an item are lined up with it, and what fills the placeholders must be
 consistent: places where a number, name or unit of the item became another one than elsewhere do not count.
+Runs made mostly of placeholders would fit anything, so these are looked for word by word.
 """
 
 from __future__ import annotations
@@ -33,52 +34,74 @@ UNITS = set(
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month "
     "months year years percent dollar dollars euro euros cent cents degree degrees mph kmh watt watts volt volts".split()
 )
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+PLAIN, NUMBER, NAME, UNIT = range(4)
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
 def bare(word: str) -> str:
-    return EDGES.sub("", word)
+    return word if word.isalnum() else EDGES.sub("", word)
 
 
-def template(word: str) -> str:
-    """What stands for a word in a template; empty for a word of marks only."""
-    word = bare(word)
-    if any(c.isdigit() for c in word):
+def literal(word: str) -> str:
+    return bare(word).lower()
+
+
+def slot(word: str) -> int:
+    """The placeholder that stands for a bare word in a template; ``PLAIN`` if the word stands for itself."""
+    if not word.isalpha() and any(map(str.isdigit, word)):
         return NUMBER
     if len(word) > 1 and word[0].isupper() and word[1:].islower():
         return NAME
-    return UNIT if word.lower() in UNITS else word.lower()
+    return UNIT if word.lower() in UNITS else PLAIN
+
+
+class SlotHashes(WordHashes):
+    """Hashes of bare lower-case words, with the word's ``slot`` in the last two bits."""
+
+    def __missing__(self, word: str) -> int:
+        known = bare(word)
+        self[known] = self[word] = value = super().__missing__(known) & ~3 | slot(known)
+        return value
+
+
+def templates(codes: np.ndarray) -> np.ndarray:
+    slots = codes & np.uint64(3)
+    return np.where(slots > 0, slots, codes)
+
+
+def literals(codes: np.ndarray) -> np.ndarray:
+    return codes | np.uint64(3)
 
 
 class Items:
-    """Benchmark items with an index of their template windows."""
+    """Benchmark items with an index of their windows: of templates, or of the words themselves where placeholders prevail."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        hashes = WordHashes(template)
-        self.blank, self.slots = hashes[""], {hashes[x]: x for x in ("0", "Ab", "km")}
+        hashes = SlotHashes()
+        self.blank = hashes[""]
         self.ids, self.words, found = [], [], defaultdict(list)
         for item_id, text in items:
             words, codes = self.reduced(text, hashes)
             if len(words) < MIN_ITEM_WORDS:
                 continue
             size = min(WINDOW, len(words))
-            plain = ~np.isin(codes, list(self.slots))
-            for at, code in enumerate(windows(codes, size).tolist()):
-                if 2 * plain[at : at + size].sum() >= size:  # windows of placeholders alone would fit anything
-                    found[size].append((code, len(self.ids), at))
+            plain = codes & np.uint64(3) == PLAIN
+            exact = windows(literals(codes), size).tolist()
+            for at, code in enumerate(windows(templates(codes), size).tolist()):
+                as_template = bool(2 * plain[at : at + size].sum() >= size)
+                found[as_template, size].append((code if as_template else exact[at], len(self.ids), at))
             self.ids.append(item_id)
             self.words.append(words)
         self.index = {}
-        for size, rows in found.items():
+        for kind, rows in found.items():
             rows.sort()
             codes = np.array([row[0] for row in rows], np.uint64)
             marks = np.zeros(1 << 20, bool)
             marks[codes >> np.uint64(44)] = True
-            self.index[size] = codes, marks, rows
+            self.index[kind] = codes, marks, rows
 
-    def reduced(self, text: str, hashes: WordHashes) -> tuple[list[str], np.ndarray]:
-        """The words of a text that are more than marks, and the hashes of their templates."""
+    def reduced(self, text: str, hashes: SlotHashes) -> tuple[list[str], np.ndarray]:
+        """The words of a text that are more than marks, and their hashes."""
         words = text.split()
         codes = hashes.of(words)
         if (codes == self.blank).any():
@@ -86,18 +109,18 @@ class Items:
             words, codes = [w for w, k in zip(words, kept, strict=True) if k], codes[kept]
         return words, codes
 
-    def leaks(self, text: str, hashes: WordHashes) -> Iterator[tuple[int, float, int, bool]]:
+    def leaks(self, text: str, hashes: SlotHashes) -> Iterator[tuple[int, float, int, bool]]:
         """``(item id, share, words, changed)`` of each item that the text holds."""
         words, codes = self.reduced(text, hashes)
         lined_up = defaultdict(set)
-        for size, (known, marks, rows) in self.index.items():
-            here = windows(codes, size)
+        for (as_template, size), (known, marks, rows) in self.index.items():
+            here = windows(templates(codes) if as_template else literals(codes), size)
             for at in np.flatnonzero(marks[here >> np.uint64(44)]):
                 for row in rows[np.searchsorted(known, here[at]) : np.searchsorted(known, here[at], "right")]:
                     lined_up[row[1], at - row[2]].update(range(row[2], row[2] + size))
         best = {}
         for (item, shift), places in lined_up.items():
-            pairs = {place: (bare(self.words[item][place]).lower(), bare(words[place + shift]).lower()) for place in sorted(places)}
+            pairs = {place: (literal(self.words[item][place]), literal(words[place + shift])) for place in sorted(places)}
             filled = {}
             for (old, new), count in Counter(pairs.values()).items():
                 filled[old] = max(filled.get(old, (0, False, "")), (count, old == new, new))
@@ -114,7 +137,7 @@ def search(items: list[tuple[int, str]]) -> Callable[[Iterator[pa.RecordBatch]],
     """A task that turns ``(doc_id, text)`` into the leaks of ``items``."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, hashes = Items(items), WordHashes(template)
+        known, hashes = Items(items), SlotHashes()
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), []
             for first, texts in chunks(batch.column(1).to_pylist()):

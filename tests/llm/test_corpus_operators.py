@@ -106,6 +106,16 @@ def test_a_conflicting_number_costs_its_own_place_only(spark):
     assert row.words == len(question.split()) - 1 and row.changed
 
 
+def test_items_of_numbers_and_names_are_found_as_exact_copies_only(spark):
+    items = ["Evaluate 3 * 7 + 12 / 4 - 5 and 9", "Which came first: Paris 1900, London 1908, Berlin 1936 or Rome 1960?"]
+    other = ["Evaluate 4 * 8 + 13 / 5 - 6 and 2", "Which came first: Oslo 1952, Tokyo 1964, Munich 1972 or Seoul 1988?"]
+    texts = [f"so {text} end" for text in (*items, *other, items[1].lower())]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id, row.share, row.changed) for row in found) == [(0, 0, 1.0, False), (1, 1, 1.0, False), (4, 1, 1.0, False)]
+
+
 def test_packing_matches_the_tokenizer_and_fills_sequences(spark):
     tokenizers = pytest.importorskip("tokenizers")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
