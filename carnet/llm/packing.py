@@ -23,6 +23,8 @@ from carnet.llm.tables import read
 LENGTH = 1024
 END = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Strings that are one token each wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 #: How text is split into words, and a faster form for texts without two blanks in a row.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_SINGLE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
@@ -37,10 +39,15 @@ def tokenizer(ranks: bytes) -> Callable[[str], bytes]:
 
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     single, full = (
-        tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
+        tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=tokens, special_tokens=SPECIAL)
         for split in (SPLIT_SINGLE, SPLIT)
     )
-    return lambda text: np.array([*(full if BLANKS.search(text) else single)(text), END], "<u4").tobytes()
+
+    def encoded(text: str) -> bytes:
+        encoding = full if BLANKS.search(text) else single
+        return np.array([*encoding.encode(text, allowed_special="all"), END], "<u4").tobytes()
+
+    return encoded
 
 
 #: Stands for a gap of which there is none.

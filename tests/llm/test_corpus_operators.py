@@ -119,9 +119,8 @@ def test_items_of_numbers_and_names_are_found_as_exact_copies_only(spark):
 def test_packing_matches_the_tokenizer_and_fills_sequences(spark):
     tokenizers = pytest.importorskip("tokenizers")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     texts = [prose(RANDOM.randrange(400)) for _ in range(200)]
-    texts += [None, "", " ", "a  b \n\n c\t", "it's <|endoftext|> naïve  x", "long word " * 3000, "tail \n"]
+    texts += [None, "", " ", "a  b \n\n c\t", "a <|endoftext|>\n<|endoftext|><|endoftext|> b", "it's <|endoftext|> naïve  x", "long word " * 3000, "tail \n"]
     docs = spark.createDataFrame([(i, t, 2) for i, t in enumerate(texts)], "doc_id long, text string, start int").coalesce(1)
     rows = packing.without_tokens(packing.packed_sequences(docs)).collect()
     filled, seen = {}, {}
