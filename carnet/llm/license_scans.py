@@ -20,9 +20,11 @@ SENTENCES = {
     "as_is_unless": r"unless required by applicable law or agreed to in writing",
     "mit_short": r"(released|licensed|distributed|available) under (the )?(terms of the )?mit license",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
-    "isc_grant": r"permission to use copy modify and or distribute this software for any purpose",
+    "0bsd_grant": r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted$",
+    "isc_grant": r"permission to use copy modify and (or )?distribute this software for any purpose",
     "keep_notice": r"(the )?above copyright notice and this permission notice shall be included",
     "as_is": r"(this |the )?software is provided as is without warranty",
+    "as_is_disclaimer": r"software is provided as is and .*disclaims? all warranties",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -32,8 +34,30 @@ SENTENCES = {
     "lgpl21_short": r"gnu lesser general public license (as published .*)?(v|version )2 1",
     "gpl3_short": r"gnu general public license (as published .*)?(v|version )3",
     "gpl2_short": r"gnu general public license (as published .*)?(v|version )2",
+    "agpl_published": r"gnu affero general public license as published by",
+    "lgpl_published": r"gnu (lesser|library) general public license as published by",
+    "gpl_published": r"gnu general public license as published by",
+    "version_2": r"^(either )?version 2 of the license",
+    "version_2_1": r"^(either )?version 2 1 of the license",
+    "version_3": r"^(either )?version 3 of the license",
     "gpl_warranty": r"without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl2_short": r"subject to the terms of the mozilla public license v(ersion)? ?2 0",
+    "mpl_terms": r"subject to the terms of the mozilla public license v$",
+    "number_2_0": r"^2 0$",
+    "spdx_apache2": r"^spdx license identifier apache 2 0$",
+    "spdx_mit": r"^spdx license identifier mit$",
+    "spdx_isc": r"^spdx license identifier isc$",
+    "spdx_0bsd": r"^spdx license identifier 0bsd$",
+    "spdx_bsd3": r"^spdx license identifier bsd 3 clause$",
+    "spdx_bsd2": r"^spdx license identifier bsd 2 clause$",
+    "spdx_agpl3": r"^spdx license identifier agpl 3 0( only| or later)?$",
+    "spdx_lgpl3": r"^spdx license identifier lgpl 3 0( only| or later)?$",
+    "spdx_lgpl21": r"^spdx license identifier lgpl 2 1( only| or later)?$",
+    "spdx_lgpl2": r"^spdx license identifier lgpl 2 0( only| or later)?$",
+    "spdx_gpl3": r"^spdx license identifier gpl 3 0( only| or later)?$",
+    "spdx_gpl2": r"^spdx license identifier gpl 2 0( only| or later)?$",
+    "spdx_mpl2": r"^spdx license identifier mpl 2 0( no copyleft exception)?$",
+    "spdx_unlicense": r"^spdx license identifier unlicense$",
     "cc0": r"(cc0 1 0|creative commons zero)",
     "cc_by_nc_sa": r"(cc by nc sa|creative commons attribution noncommercial sharealike)",
     "cc_by_nc_nd": r"(cc by nc nd|creative commons attribution noncommercial noderivatives)",
@@ -46,21 +70,32 @@ SENTENCES = {
     "all_rights": r"all rights reserved",
 }
 
-#: Licences and the sentences that must occur in this order, perhaps with others between them.
+#: Licences and the sentences that must occur in this order, perhaps with others between them. Two in one
+#: string are halves of a notice that has a sentence mark inside: the second must follow at once.
 RULES = [
     ("Apache-2.0", ["apache2_grant"]),
     ("Apache-2.0", ["apache2_terms", "apache2_copy"]),
     ("MIT", ["mit_short"]),
     ("MIT", ["mit_grant", "keep_notice", "as_is"]),
     ("ISC", ["isc_grant", "as_is"]),
+    ("ISC", ["isc_grant", "as_is_disclaimer"]),
+    ("0BSD", ["0bsd_grant", "as_is"]),
+    ("0BSD", ["0bsd_grant", "as_is_disclaimer"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("AGPL-3.0", ["agpl3_short"]),
+    ("AGPL-3.0", ["agpl_published version_3"]),
     ("LGPL-3.0", ["lgpl3_short"]),
+    ("LGPL-3.0", ["lgpl_published version_3"]),
     ("LGPL-2.1", ["lgpl21_short"]),
+    ("LGPL-2.1", ["lgpl_published version_2_1"]),
+    ("LGPL-2.0", ["lgpl_published version_2"]),
     ("GPL-3.0", ["gpl3_short"]),
+    ("GPL-3.0", ["gpl_published version_3"]),
     ("GPL-2.0", ["gpl2_short"]),
+    ("GPL-2.0", ["gpl_published version_2"]),
     ("MPL-2.0", ["mpl2_short"]),
+    ("MPL-2.0", ["mpl_terms number_2_0"]),
     ("CC0-1.0", ["cc0"]),
     ("CC-BY-NC-SA", ["cc_by_nc_sa"]),
     ("CC-BY-NC-ND", ["cc_by_nc_nd"]),
@@ -69,6 +104,20 @@ RULES = [
     ("CC-BY-ND", ["cc_by_nd"]),
     ("CC-BY", ["cc_by"]),
     ("Unlicense", ["unlicense"]),
+    ("Apache-2.0", ["spdx_apache2"]),
+    ("MIT", ["spdx_mit"]),
+    ("ISC", ["spdx_isc"]),
+    ("0BSD", ["spdx_0bsd"]),
+    ("BSD-3-Clause", ["spdx_bsd3"]),
+    ("BSD-2-Clause", ["spdx_bsd2"]),
+    ("AGPL-3.0", ["spdx_agpl3"]),
+    ("LGPL-3.0", ["spdx_lgpl3"]),
+    ("LGPL-2.1", ["spdx_lgpl21"]),
+    ("LGPL-2.0", ["spdx_lgpl2"]),
+    ("GPL-3.0", ["spdx_gpl3"]),
+    ("GPL-2.0", ["spdx_gpl2"]),
+    ("MPL-2.0", ["spdx_mpl2"]),
+    ("Unlicense", ["spdx_unlicense"]),
 ]
 #: A more specific licence hides the one it contains.
 HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
@@ -77,12 +126,17 @@ HIDES = {"BSD-3-Clause": "BSD-2-Clause"}
 HINT = r"(?i)licen[sc]|permission|redistribution|warrant|copyright|rights reserved|\bCC[ -]?(BY|0)|creative commons|unencumbered"
 #: Sentences end at a mark followed by a blank; a line break inside a sentence is a blank.
 SENTENCE_END = r"(?<=[.;:!?])\s+"
+#: An operator between the licences of an SPDX line, and the name of a licence there.
+SPDX_OPERATOR = r"[ \t)]+(?:OR|AND)[ \t(]+(?<=(?i:SPDX-License-Identifier):[^\r\n]{0,1000})"
+SPDX_NAME = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]+)"
 
 
 def sentence_ids(text: str) -> Column:
     """The identifiers of the known licence sentences in the column ``text``, in order."""
+    # each licence of an SPDX line becomes a sentence of its own
+    lines = F.regexp_replace(text, SPDX_OPERATOR, " SPDX-License-Identifier: ")
     sentences = F.transform(
-        F.split(text, SENTENCE_END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
+        F.split(F.regexp_replace(lines, SPDX_NAME, "; SPDX-License-Identifier $1; "), SENTENCE_END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
     )
 
     def known(sentence: Column) -> Column:

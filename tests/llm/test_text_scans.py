@@ -124,3 +124,42 @@ def test_licenses(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [row.licenses for row in license_scans.with_licenses(docs).orderBy("doc_id").collect()]
     assert found == [["Apache-2.0"], ["MIT", "GPL-3.0"], ["MIT"], [], [], []]
+
+
+GNU_NOTICE = """ * This {0} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {1}General Public
+ * License as published by the Free Software Foundation; either
+ * version {2} of the License, or (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+"""
+MPL_NOTICE = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+ISC_CONDITION = ", provided that the above\ncopyright notice and this permission notice appear in all copies"
+ISC_DISCLAIMER = """.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.
+"""
+
+
+def test_official_notices(spark):
+    cases = [
+        (GNU_NOTICE.format("program", "", "2"), ["GPL-2.0"]),
+        (GNU_NOTICE.format("library", "Lesser ", "2.1"), ["LGPL-2.1"]),
+        (GNU_NOTICE.format("library", "Lesser ", "2.1") + GNU_NOTICE.format("program", "", "3"), ["LGPL-2.1", "GPL-3.0"]),
+        (MPL_NOTICE, ["MPL-2.0"]),
+        (ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER, ["ISC"]),
+        (ISC_GRANT + ISC_DISCLAIMER, ["0BSD"]),
+        ("// SPDX-License-Identifier: MIT\n#include <stdio.h>", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR Apache-2.0\nimport os", ["Apache-2.0", "GPL-2.0"]),
+        ("# SPDX-License-Identifier: MIT-0\n", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = [row.licenses for row in license_scans.with_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [licenses for _, licenses in cases]
