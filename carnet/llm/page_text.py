@@ -7,7 +7,7 @@ with the most points holds the article; elements beside it that score well belon
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -24,9 +24,10 @@ INLINE = set(
 )
 #: Elements that are never part of a text.
 UNWANTED = set(
-    "head script style noscript template iframe object svg canvas form button select option textarea nav footer aside "
+    "head script style noscript template iframe object svg canvas button select option textarea nav footer aside "
     "dialog menu audio video map".split()
 )
+NO_PARAGRAPHS = set("a h1 h2 h3 h4 h5 h6".split())
 #: Names in ``class``, ``id`` or ``role`` that mark other parts of a page, and those that mark reader comments.
 SIDE_PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar\w*|complementary|nav\w*|menu\w*|breadcrumbs?|masthead|"
@@ -101,18 +102,64 @@ class Page(HTMLParser):
         self.open.parts.append(data)
 
 
+def paragraph_chars(order: list[Element]) -> dict[int, int]:
+    """For each element, the characters of text in it, those in links and headings excepted."""
+    chars: dict[int, int] = {}
+    for element in reversed(order):
+        own = sum(len(part.strip()) if isinstance(part, str) else chars[id(part)] for part in element.parts)
+        chars[id(element)] = 0 if element.tag in NO_PARAGRAPHS else own
+    return chars
+
+
 def prune(root: Element) -> None:
-    """Removes what is no article text. A marked element around an article stays, comments excepted."""
+    """Removes what is no article text.
+
+    A marked element or form around an article stays, and so does one that holds most of the page's text, unless
+    the page has an ``article`` or ``main`` element elsewhere.
+    Reader comments may be longer than the article, so an element marked as such stays only if it also is an
+    ``article``, has the main heading or leaves no text outside.
+    """
+
+    def remove(unwanted: Callable[[Element], bool]) -> None:
+        for element in order:
+            if element.parent and unwanted(element):
+                element.parent.parts[:] = [part for part in element.parent.parts if part is not element]
+
+    def around(tags: set[str]) -> set[int]:
+        holds = {id(e) for e in order if e.tag in tags}
+        for element in reversed(order):
+            if id(element) in holds and element.parent:
+                holds.add(id(element.parent))
+        return holds
+
     order = list(root.elements())
-    holds = {id(e) for e in order if e.tag in ("article", "main")}
-    for element in reversed(order):
-        if id(element) in holds and element.parent:
-            holds.add(id(element.parent))
-    for element in order:
-        headline = element.tag == "header" and not any(up.tag == "article" for up in above(element))
-        side = id(element) not in holds and (headline or SIDE_PARTS.search(element.marks))
-        if element.parent and (element.tag in UNWANTED or element.hidden or side or REMARKS.search(element.marks) and element.tag != "main"):
-            element.parent.parts[:] = [part for part in element.parent.parts if part is not element]
+    remove(lambda e: e.hidden or e.tag in UNWANTED)
+
+    order = list(root.elements())
+    chars, headed = paragraph_chars(order), around({"h1"})
+    total = chars[id(root)]
+
+    def remarks(e: Element) -> bool:
+        if e.tag == "main" or not REMARKS.search(e.marks):
+            return False
+        whole = e.tag == "article" or id(e) in headed or chars[id(e)] == total
+        return not (whole and 2 * chars[id(e)] > total)
+
+    remove(remarks)
+
+    order = list(root.elements())
+    chars, holds = paragraph_chars(order), around({"article", "main"})
+    total, framed = chars[id(root)], any(chars[id(e)] for e in order if e.tag in ("article", "main"))
+
+    def side(e: Element) -> bool:
+        if id(e) in holds:
+            return False
+        headline = e.tag == "header" and not any(up.tag == "article" for up in above(e))
+        if headline or not (e.tag == "form" or SIDE_PARTS.search(e.marks)):
+            return headline
+        return 2 * chars[id(e)] <= total or framed and not any(up.tag in ("article", "main") for up in above(e))
+
+    remove(side)
 
 
 def above(element: Element) -> Iterator[Element]:

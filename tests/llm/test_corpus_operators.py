@@ -154,6 +154,13 @@ PARAGRAPH = "A long enough paragraph, with commas, that says something about the
         (f"<div class='sidebar'><p>{PARAGRAPH}</p></div><div><p>{PARAGRAPH}</p><p>End.</p></div>", f"{PARAGRAPH} End."),
         (f"<article><p>{PARAGRAPH}</p><section id='comments'><p>{PARAGRAPH * 4}</p></section></article>", PARAGRAPH),
         (f"<div><script>var a='</p>'</script><p>{PARAGRAPH}</p><form><p>{PARAGRAPH}</p></form></div>", PARAGRAPH),
+        (f"<div class='container has-sidebar'><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><div class='sidebar'><p>{PARAGRAPH}</p></div></div>", f"{PARAGRAPH} {PARAGRAPH}"),
+        (f"<article class='post comments-open'><p>{PARAGRAPH * 2}</p><div id='comments'><p>{PARAGRAPH}</p></div></article><p>{PARAGRAPH}</p>", PARAGRAPH * 2),
+        (f"<form><div class='menu'><p>Menu</p></div><article><p>{PARAGRAPH}</p></article></form>", PARAGRAPH),
+        (f"<form id='page'><div><p>{PARAGRAPH}</p><form class='search'><p>Search</p></form></div></form>", PARAGRAPH),
+        (f"<div class='page has-sidebar'><p>{PARAGRAPH}</p></div><div id='comments'><p>{PARAGRAPH * 4}</p></div>", PARAGRAPH),
+        (f"<article><p>{PARAGRAPH}</p></article><div class='related'><p>{PARAGRAPH * 4}</p></div>", PARAGRAPH),
+        (f"<main><div class='content has-sidebar'><p>{PARAGRAPH}</p></div></main>", PARAGRAPH),
         ("<div>" * 5000 + f"<p>{PARAGRAPH}</p>", PARAGRAPH),
     ],
 )
