@@ -18,8 +18,8 @@ from carnet.llm.tables import read, with_row
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-#: Strings that may be random: 16 characters or more, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Strings that may be random: 16 characters or more.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 MASK = "[SECRET]"
 
@@ -41,16 +41,20 @@ def pairs(token: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``token`` and ``random``: words of some documents in three spellings, and digests of them in two.
+    """``token`` and ``random``: words of some documents, alone and joined as in names and paths, and digests of them.
 
     The documents are the ``SAMPLE_DOCUMENTS`` first ones by hash of their id. Their ids alone are sorted
     and sent to all tasks. Words are ASCII letters and identifier characters, three at least.
     """
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{3,}"), F.lit(0)))).alias("w")).distinct()
+    found = texts.select(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{3,}"), F.lit(0))).alias("found"))
+    pairs = found.select(F.inline(F.transform("found", lambda w, i: F.struct(w.alias("w"), F.coalesce(F.get("found", i + 1), w).alias("next")))))
+    words = pairs.groupBy("w").agg(F.min_by("next", F.xxhash64("w", "next")).alias("next"))
+    name, path = F.concat(F.initcap("w"), F.initcap("next")), F.lower(F.concat_ws("/", "w", "next"))
     digest = F.base64(F.unhex(F.sha2("w", 256)))
-    tokens = [("w", False), (F.lower("w"), False), (F.upper("w"), False), (digest, True), (F.sha2("w", 256), True)]
+    tokens = [("w", False), (F.lower("w"), False), (F.upper("w"), False), (name, False), (path, False)]
+    tokens += [(digest, True), (F.lower(digest), True), (F.upper(digest), True), (F.sha2("w", 256), True)]
     rows = [F.struct((F.col(t) if isinstance(t, str) else t).alias("token"), F.lit(r).alias("random")) for t, r in tokens]
     return words.select(F.inline(F.array(*rows)))
 

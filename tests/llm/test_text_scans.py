@@ -85,6 +85,16 @@ def test_random_strings_are_told_from_words(spark):
     assert [[s.value for s in row.secrets] for row in rows] == [["gH7a8Kd93JfQz71LmXw0RtYbV5sQ9"], []]
 
 
+def test_random_strings_of_letters_alone(spark):
+    parts, choice = "in ter na tion al stan dard con fi gu ra dis tri bu ted sys tems ad mi nis qui jum ver whe zo hy ex ka".split(), random.Random(3).choices
+    samples = [(i, " ".join("".join(choice(parts, k=4)) for _ in range(500))) for i in range(3)]
+    model = secret_scans.trained(secret_scans.labelled_samples(spark.createDataFrame(samples, "doc_id long, text string")))
+    keys = ["gHqaBKdVJfJzQwLmXwRt", "qzjxkvwpyhgqbzkfxwjm"]  # made up for the test
+    names = ["InternationalStandardConfiguration", "distributed/systems/administration"]
+    docs = spark.createDataFrame([(1, " and ".join([*keys, *names]))], "doc_id long, text string")
+    assert [s.value for s in secret_scans.with_secrets(docs, model).first().secrets] == keys
+
+
 def test_masking_keeps_the_rest(docs):
     masked = {row.doc_id: row for row in secret_scans.mask_secrets(docs).collect()}
     assert masked[0].text is None and masked[6].text == TEXTS[6] and masked[6].words == "x"
