@@ -1,10 +1,9 @@
 """Repair of text decoded with the wrong character set (UTF-8 bytes read as Latin-1 or Windows-1252).
 
-A value is re-encoded to single bytes and re-read as UTF-8; the candidate replaces the
-value when those bytes are valid UTF-8 and the result is cheaper. Cost is the length plus
-a heavy penalty per replacement or private-use character, so a genuine accented letter
-(one invalid byte) is never touched while each double-encoded sequence shrinks to one
-character. Repeated passes undo repeated damage.
+Each damaged stretch is repaired by itself, so a value may also hold sound text. A stretch is a run of characters
+that stand for the bytes of one UTF-8 character. French text has such neighbours by chance (``liberté »`` with a
+hard space), so only frequent characters are accepted alone; others need a second stretch beside them. Repeated
+passes undo repeated damage. Control characters left at the end are read as Windows-1252.
 """
 
 from __future__ import annotations
@@ -17,51 +16,68 @@ from pyspark.sql import functions as F
 from carnet.functions.util import col
 
 
-def _cp1252_specials() -> tuple[str, str]:
-    """Windows-1252 characters of bytes 0x80..0x9F and the Latin-1 control characters of the same bytes."""
-    src, dst = [], []
-    for b in range(0x80, 0xA0):
-        try:
-            ch = codecs.decode(bytes([b]), "cp1252")
-        except UnicodeDecodeError:
-            continue
-        src.append(ch)
-        dst.append(chr(b))
-    return "".join(src), "".join(dst)
+def _windows_characters() -> dict[int, str]:
+    """The Windows-1252 characters of bytes 0x80 to 0x9F; five of these bytes have none."""
+    found = {b: codecs.decode(bytes([b]), "cp1252", "ignore") for b in range(0x80, 0xA0)}
+    return {b: ch for b, ch in found.items() if ch}
 
 
-CP1252_FROM, CP1252_TO = _cp1252_specials()
+WINDOWS = _windows_characters()
+WINDOWS_CHARACTERS, CONTROLS = "".join(WINDOWS.values()), "".join(map(chr, WINDOWS))
 SUSPECT = r"[^\x00-\x7F]"
-PENALTY = 100
 
 
-def cost(c) -> Column:
-    """Length plus a penalty per replacement (U+FFFD) or private-use character."""
-    c = col(c)
-    return F.length(c) + PENALTY * F.regexp_count(c, F.lit("[\\x{FFFD}\\x{E000}-\\x{F8FF}]"))
+def _bytes(first: int, last: int) -> str:
+    """A class of the characters that bytes ``first`` to ``last`` were read as."""
+    return f"[\\x{{{first:X}}}-\\x{{{last:X}}}{''.join(ch for b, ch in WINDOWS.items() if first <= b <= last)}]"
 
 
-def _reread(single_byte_text: Column) -> Column:
-    raw = F.encode(single_byte_text, "ISO-8859-1")
-    return F.when(F.is_valid_utf8(raw.cast("string")), raw.cast("string"))
+_NEXT = _bytes(0x80, 0xBF)
+# Latin letters and signs, punctuation and symbols, ligatures and byte order marks, pictographs.
+FREQUENT = "|".join(
+    [
+        f"[\\xC2-\\xC5]{_NEXT}",
+        f"\\xE1{_bytes(0xB8, 0xBB)}{_NEXT}",
+        f"\\xE2{_bytes(0x80, 0x9F)}{_NEXT}",
+        f"\\xEF(?:\\xAC{_bytes(0x80, 0x86)}|\\xBB\\xBF|\\xBF\\xBD)",
+        f"\\xF0{_bytes(0x90, 0xBF)}{_NEXT}{_NEXT}",
+    ]
+)
+ANY = "|".join(
+    [
+        f"[\\xC2-\\xDF]{_NEXT}",
+        f"\\xE0{_bytes(0xA0, 0xBF)}{_NEXT}",
+        f"[\\xE1-\\xEC\\xEE\\xEF]{_NEXT}{_NEXT}",
+        f"\\xED{_bytes(0x80, 0x9F)}{_NEXT}",
+        f"\\xF0{_bytes(0x90, 0xBF)}{_NEXT}{_NEXT}",
+    ]
+)
+DAMAGED = f"{FREQUENT}|(?:{ANY})(?={ANY})|(?<={ANY})(?:{ANY})"
 
 
-def _cheapest(text: Column) -> Column:
-    """The cheapest of a text and its two re-readings; the first one of equals."""
-    mapped = F.translate(text, CP1252_FROM, CP1252_TO)
-    single = "^[\\x00-\\xFF]*$"
-    readings = [text, F.when(text.rlike(single), _reread(text)), F.when(mapped.rlike(single), _reread(mapped))]
-    options = [F.when(r.isNotNull(), F.struct(cost(r).alias("cost"), F.lit(i).alias("at"), r.alias("text"))) for i, r in enumerate(readings)]
-    return F.array_min(F.array(*options))["text"]
+def _reread(stretch: Column) -> Column:
+    return F.encode(F.translate(stretch, WINDOWS_CHARACTERS, CONTROLS), "ISO-8859-1").cast("string")
 
 
-def repair_column(df: DataFrame, source: str, target: str) -> DataFrame:
-    """``df`` with ``target`` holding the cheapest reading of ``source``, reread until nothing changes.
+def _repaired_once(text: Column) -> Column:
+    stretches = F.transform(F.regexp_extract_all(text, F.lit(DAMAGED), F.lit(0)), _reread)
+    parts = F.zip_with(F.split(text, DAMAGED, -1), stretches, lambda sound, fixed: F.concat(sound, F.coalesce(fixed, F.lit(""))))
+    return F.when(text.rlike(DAMAGED), F.array_join(parts, "")).otherwise(text)
+
+
+def repaired(c) -> Column:
+    """``c`` with its damaged stretches read again until nothing changes; null stays null.
 
     Each wrong decoding at least doubled the number of non-ASCII characters, so their logarithm
     bounds the number of readings that a text can need.
     """
-    text = F.col(source)
+    text = col(c)
     suspects = F.regexp_count(text, F.lit(SUSPECT))
     passes = F.sequence(F.lit(0), F.ceil(F.log2(suspects)).cast("int"))
-    return df.withColumn(target, F.when(suspects > 0, F.aggregate(passes, text, lambda t, _: _cheapest(t))).otherwise(text))
+    sound = F.aggregate(passes, text, lambda t, _: _repaired_once(t))
+    return F.when(suspects > 0, F.translate(sound, CONTROLS, WINDOWS_CHARACTERS)).otherwise(text)
+
+
+def repair_column(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` with ``target`` holding the repaired text of ``source``."""
+    return df.withColumn(target, repaired(source))

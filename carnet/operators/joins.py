@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carnet.functions.email import normalize_email
-
 # Largest row count broadcast by ``bounded_broadcast`` unless ``spark.carnet.broadcast.maxRows`` says otherwise.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -30,6 +28,12 @@ def known_addresses(contacts: DataFrame) -> DataFrame:
     return contacts.groupBy(F.lower("email").alias("email")).agg(F.min("contact_id").alias("contact_id"))
 
 
+def addresses_among(emails: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``known_addresses`` of the distinct ``emails`` alone. Few of them are sent to the contacts, which stay in place."""
+    addresses = contacts.select(F.lower("email").alias("email"), "contact_id")
+    return addresses.join(emails, "email", "left_semi").groupBy("email").agg(F.min("contact_id").alias("contact_id"))
+
+
 def hash_owners(hashes: DataFrame) -> DataFrame:
     """``(md5, contact_id)``: the smallest contact per stored hash."""
     return hashes.groupBy("md5").agg(F.min("contact_id").alias("contact_id"))
@@ -53,7 +57,3 @@ def mark_existing(left: DataFrame, right: DataFrame, keys: list[str], flag_exist
         F.coalesce(r["_hit"], F.lit(False)).alias(flag_exist),
         (~F.coalesce(r["_hit"], F.lit(False))).alias(flag_new),
     )
-
-
-def normalized(df: DataFrame, source: str, target: str = "email") -> DataFrame:
-    return df.withColumn(target, normalize_email(F.col(source)))

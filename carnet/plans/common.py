@@ -12,7 +12,7 @@ from carnet.sources.landed import session_timestamps
 
 
 # Raw line tables: every row carries heavy text work (decoding, splitting, normalising).
-LINE_TABLES = ("list_lines", "feed_lines")
+LINE_TABLES = ("list_lines", "feed_lines", "archive_lines")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,7 +54,3 @@ def written(df: DataFrame, path: str, mode: str = "overwrite", partition_by: lis
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def nullable(df: DataFrame, column: str, dtype: str) -> DataFrame:
-    return df.withColumn(column, F.col(column).cast(dtype))

@@ -114,12 +114,9 @@ def attach_previous_export(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_integer(spark: SparkSession, root: str) -> DataFrame:
     rows = export_rows(table(spark, root, "list_lines"))
-    parts = []
-    for name in ("civilite", "cp"):
-        raw = F.get(F.col("fields"), EXPORT_COLUMNS.index(name))
-        parts.append(rows.select("file_name", "line_no", F.lit(name).alias("field"), F.when(raw != "", raw).alias("raw")))
-    both = parts[0].unionByName(parts[1])
-    return both.withColumn("value", to_integer(F.col("raw")))
+    codes = F.create_map(*[x for name in ("civilite", "cp") for x in (F.lit(name), F.get("fields", EXPORT_COLUMNS.index(name)))])
+    values = rows.select("file_name", "line_no", F.explode(codes).alias("field", "raw")).withColumn("raw", F.when(F.col("raw") != "", F.col("raw")))
+    return values.withColumn("value", to_integer(F.col("raw")))
 
 
 def scrub_null_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +145,15 @@ def write_csv(df: DataFrame, path: str, sep: str, header: bool = True, null_valu
     df.write.mode("overwrite").options(**options, **keep).csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, sep: str, null_value: str = "") -> DataFrame:
+    """Text columns of files that ``write_csv`` wrote, every value as it was; an empty value is null.
+
+    Values may hold line breaks, so a file is read by one task. Large tables are written as many files.
+    """
+    options = {"sep": sep, "header": True, "nullValue": null_value, "quote": '"', "escape": '"', "multiLine": True}
+    return spark.read.options(**options).csv(path)
+
+
 def export_audience(spark: SparkSession, root: str) -> DataFrame:
     """Re-export earlier exports; written as a ``,`` CSV with header, null as empty."""
     out = audience(table(spark, root, "list_lines"))

@@ -102,13 +102,15 @@ FROM known_contacts c LEFT JOIN h ON h.contact_id = c.contact_id JOIN v ON v.con
 PROFILE_KEYS = {"first_name": "prenom", "last_name": "nom", "title": "civilite", "birth": "birth", "postcode": "cp", "city": "ville"}
 
 
+def _first_values() -> list[Column]:
+    """The first non-null value of each field separately (by ``identity_id``), and whether there are more rows."""
+    firsts = [F.min_by(f, F.when(F.col(f).isNotNull(), F.col("identity_id"))).alias(f) for f in IDENTITY_FIELDS]
+    return [*firsts, (F.count(F.lit(1)) > 1).alias("info_sup")]
+
+
 def golden_identity_of(identities: DataFrame) -> DataFrame:
     """Per contact, the first non-null value of each field separately (by ``identity_id``)."""
-    ids = identities.where(F.col("contact_id").isNotNull())
-    return ids.groupBy("contact_id").agg(
-        *[F.min_by(f, F.when(F.col(f).isNotNull(), F.col("identity_id"))).alias(f) for f in IDENTITY_FIELDS],
-        (F.count(F.lit(1)) > 1).alias("info_sup"),
-    )
+    return identities.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(*_first_values())
 
 
 def _as_text(field: str) -> Column:
@@ -158,13 +160,18 @@ def identity_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consolidate_identities_into(identities: DataFrame, out: str) -> DataFrame:
-    """Write the golden identity and variants tables under ``out``; return golden rows with name variants."""
-    golden = written(golden_identity_of(identities), f"{out}/golden_identities")
-    variants = written(identity_variants_of(identities), f"{out}/identity_variants")
-    v = variants.select(
-        "contact_id", F.col("first_name").alias("variants_first_name"), F.col("last_name").alias("variants_last_name")
-    )
-    return golden.join(v, "contact_id", "left")
+    """Write the golden identity and variants tables under ``out``; return golden rows with name variants.
+
+    Both tables come from one grouping of the identities.
+    """
+    variants = {f"variants_{f}": F.array_sort(F.collect_set(_as_text(f))) for f in IDENTITY_FIELDS}
+    grouped = identities.where(F.col("contact_id").isNotNull()).groupBy("contact_id")
+    lists = grouped.agg(*_first_values(), *[c.alias(name) for name, c in variants.items()])
+    summary = written(lists.withColumns({name: _joined(F.col(name)) for name in variants}), f"{out}/summary")
+    golden = summary.drop(*variants)
+    golden.write.mode("overwrite").parquet(f"{out}/golden_identities")
+    summary.select("contact_id", *[F.col(f"variants_{f}").alias(f) for f in IDENTITY_FIELDS]).write.mode("overwrite").parquet(f"{out}/identity_variants")
+    return summary.select(*golden.columns, "variants_first_name", "variants_last_name")
 
 
 def consolidate_identities(spark: SparkSession, root: str) -> DataFrame:
@@ -196,10 +203,6 @@ def profile_view(spark: SparkSession, root: str, only_with_identity: bool = True
     )
 
 
-def profile_view_all(spark: SparkSession, root: str) -> DataFrame:
-    return profile_view(spark, root, only_with_identity=False)
-
-
 def profile_documents(contacts: DataFrame, hashes: DataFrame, identities: DataFrame) -> DataFrame:
     """Per distinct (hash, contact) of existing contacts: id, address and profile JSON (null without identity)."""
     lists = variant_lists(identities)

@@ -13,7 +13,7 @@ from carnet.functions import contact as C
 from carnet.functions import text as T
 from carnet.functions.email import email_domain, is_usable_email, normalize_email, reject_reason
 from carnet.operators.ids import assign_dense_ids, max_id
-from carnet.operators.joins import bounded_broadcast, known_addresses
+from carnet.operators.joins import known_addresses
 from carnet.plans.common import table
 from carnet.sources.landed import CONTACT_COLUMNS, contact_rows, declares, read_contact_files as _read_contact_files
 from carnet.sources.manifest import bracket_groups, file_manifest as _file_manifest, front_tokens
@@ -158,12 +158,6 @@ def normalize_email_query(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("file_name", "line_no", F.col("mail").alias("raw"), "email")
 
 
-def write_rejects_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Import data lines refused by the address filter, with the reason and the line text."""
-    rows = import_rows(spark, root)
-    return rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "text", "reason")
-
-
 def domain_match_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per domain: usable distinct addresses, how many are in the base and how many are new."""
     usable = usable_addresses(import_rows(spark, root))
@@ -231,10 +225,6 @@ def select_by_state(spark: SparkSession, root: str, only_new: bool = False) -> D
     return ids.select("contact_id", "is_new").distinct()
 
 
-def select_new_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return select_by_state(spark, root, only_new=True)
-
-
 def file_flag_hits(rows: DataFrame, flags: list[str]) -> DataFrame:
     """Per address, whether any file holding it carries each flag."""
     return rows.groupBy("email").agg(
@@ -242,12 +232,12 @@ def file_flag_hits(rows: DataFrame, flags: list[str]) -> DataFrame:
     )
 
 
-def new_contact_rows(rows: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Base rows to append for unknown usable addresses, with domain and file flags."""
-    usable = rows.where(is_usable_email(F.col("email")))
-    ids = address_ids(usable.select("email").distinct(), contacts).where("is_new")
-    flags = file_flag_hits(usable, ["b2c", "b2b"])
-    return ids.join(flags, "email").select(
+def contact_rows_of(numbered: DataFrame) -> DataFrame:
+    """Base rows to append for the new addresses of numbered import rows, with domain and file flags."""
+    new = numbered.where("is_new").groupBy("email").agg(
+        F.first("contact_id").alias("contact_id"), *[F.bool_or(F.array_contains("flags", f)).alias(f) for f in ("b2c", "b2b")]
+    )
+    return new.select(
         "contact_id",
         "email",
         email_domain(F.col("email")).alias("domain"),
@@ -261,7 +251,9 @@ def new_contact_rows(rows: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def insert_new_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Rows to append to the base for unknown usable import addresses."""
-    return new_contact_rows(import_rows(spark, root), table(spark, root, "known_contacts"))
+    usable = import_rows(spark, root).where(is_usable_email(F.col("email"))).select("email", "flags")
+    ids = address_ids(usable.select("email").distinct(), table(spark, root, "known_contacts"))
+    return contact_rows_of(usable.join(ids, "email"))
 
 
 def flagged_contacts(rows: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -286,21 +278,15 @@ def set_flags(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- field cleaners
 
 
-def _field_rows(rows: DataFrame, fields: list[str], clean) -> DataFrame:
-    parts = []
-    for f in fields:
-        parts.append(
-            rows.where(declares(f)).select("file_name", "line_no", F.lit(f).alias("field"), F.col(f).alias("raw"), *clean(f))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _field_rows(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per line and declared field of ``fields``, with the field's ``raw`` value. Lines are parsed once."""
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("raw")) for f in fields])
+    declared = F.filter(values, lambda v: F.array_contains("columns", v.field))
+    return rows.select("file_name", "line_no", F.explode(declared).alias("value")).select("file_name", "line_no", "value.*")
 
 
 def clean_person_name(spark: SparkSession, root: str) -> DataFrame:
-    rows = import_rows(spark, root)
-    return _field_rows(rows, ["prenom", "nom"], lambda f: [T.clean_person_name(F.col(f)).alias("name")])
+    return _field_rows(import_rows(spark, root), ["prenom", "nom"]).withColumn("name", T.clean_person_name(F.col("raw")))
 
 
 def clean_city(spark: SparkSession, root: str) -> DataFrame:
@@ -314,13 +300,9 @@ def clean_postcode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_phone(spark: SparkSession, root: str) -> DataFrame:
-    rows = import_rows(spark, root)
-
-    def clean(f: str) -> list[Column]:
-        phone = C.clean_phone(F.col(f), f)
-        return [phone.alias("phone"), C.phone_kind(phone).alias("kind")]
-
-    return _field_rows(rows, ["port", "tel", "tel1", "tel2"], clean)
+    fields = ["port", "tel", "tel1", "tel2"]
+    phone = F.coalesce(*[F.when(F.col("field") == f, C.clean_phone(F.col("raw"), f)) for f in fields])
+    return _field_rows(import_rows(spark, root), fields).withColumn("phone", phone).withColumn("kind", C.phone_kind(F.col("phone")))
 
 
 def clean_title(spark: SparkSession, root: str) -> DataFrame:
@@ -368,11 +350,15 @@ CLEANERS = {
 }
 
 
-TYPED_COLUMNS = ("civilite", "birth", "date")
+# Columns whose cleaned values can't hold a stray separator.
+WHOLE_COLUMNS = ("civilite", "birth", "date", "score")
 
 
 def clean_values(rows: DataFrame, cleaners: dict | None = None) -> DataFrame:
-    """Every known column stripped, cleaned by its cleaner, with ``;`` and ``,`` deleted from text."""
+    """Every known column stripped, cleaned by its cleaner, with ``;`` and ``,`` deleted from text.
+
+    Score maps keep their commas, which part their entries.
+    """
     cleaners = cleaners or CLEANERS
     exprs = {}
     for name in CONTACT_COLUMNS:
@@ -382,7 +368,7 @@ def clean_values(rows: DataFrame, cleaners: dict | None = None) -> DataFrame:
         fn = cleaners.get(name)
         v = F.trim(F.col(name))
         cleaned = fn(v) if fn else v
-        exprs[name] = cleaned if name in TYPED_COLUMNS else _no_separators(cleaned)
+        exprs[name] = cleaned if name in WHOLE_COLUMNS else _no_separators(cleaned)
     return rows.withColumns(exprs)
 
 
@@ -422,7 +408,3 @@ def explode_scores(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("file_name", "line_no", "email", F.explode(score_entries(F.col("score"))).alias("e")).select(
         "file_name", "line_no", "email", F.col("e.interest_id").alias("interest_id"), F.col("e.score").alias("score")
     )
-
-
-def with_bounded_files(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df)

@@ -16,14 +16,14 @@ from carnet.functions.email import email_md5, is_usable_email
 from carnet.operators.joins import bounded_broadcast
 from carnet.operators.rows import drop_empty_payload, drop_missing_keys
 from carnet.plans.common import run_folder, table, written
-from carnet.plans.exports import write_csv
+from carnet.plans.exports import read_csv, write_csv
 from carnet.plans.imports import (
     CLEANERS,
     address_ids,
+    contact_rows_of,
     dimension_ids,
     flagged_contacts,
     import_rows,
-    new_contact_rows,
     score_entries,
     upsert_sources,
 )
@@ -201,7 +201,7 @@ def import_files_into(spark: SparkSession, root: str, out: str) -> DataFrame:
     written(rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "text", "reason"), f"{out}/rejects", partition_by=["reason"])
     numbered = written(numbered_rows(rows, contacts), f"{out}/numbered")
     sources = written(upsert_sources(spark, root), f"{out}/sources")
-    new = written(new_contact_rows(numbered, contacts), f"{out}/contacts_appended")
+    new = written(contact_rows_of(numbered), f"{out}/contacts_appended")
     new.select("contact_id", email_md5(F.col("email")).alias("md5")).write.mode("overwrite").parquet(f"{out}/contact_hashes_appended")
     provenance_links(numbered, sources, table(spark, root, "contact_sources")).write.mode("overwrite").parquet(f"{out}/contact_sources_appended")
     statuses, unresolved = status_rows(numbered, table(spark, root, "known_statuses"), table(spark, root, "dimension_codes"))
@@ -262,12 +262,12 @@ def write_delimited(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "write_delimited")
     write_delimited_table(ids, folder, "1", "identities", staging=True)
     path = write_delimited_table(ids, folder, "1", "identities", staging=False, comment="export")
-    return spark.read.option("header", True).csv(path)
+    return read_csv(spark, path, ",")
 
 
 def bulk_append_csv(spark: SparkSession, staged: str, target: DataFrame, sep: str = ";") -> DataFrame:
     """Staged CSV rows typed to ``target``'s schema by column name; empty text is null."""
-    raw = spark.read.option("header", True).option("sep", sep).csv(staged)
+    raw = read_csv(spark, staged, sep)
     cols = []
     for field in target.schema.fields:
         c = F.col(field.name) if field.name in raw.columns else F.lit(None)

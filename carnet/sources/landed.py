@@ -11,13 +11,12 @@ per-file aggregate joined back to the lines:
 Per-file tables have one row per file. They are materialised once with a reliable
 checkpoint and broadcast only when their row count is under a bound; otherwise the join
 is left to a shuffle (with AQE splitting the big partner file's partition). No file is
-ever gathered into one task: the first-four-lines cutoff is found with successive
-partial-aggregate passes instead of a window over the file.
+ever gathered into one task: of each file, a task passes on its first four lines at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -35,11 +34,6 @@ CONTACT_COLUMNS = [
 _BOM = "^(?:﻿|ï»¿)"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The landed line table stored as Parquet at ``path``."""
-    return session_timestamps(spark.read.parquet(path))
-
-
 def session_timestamps(df: DataFrame) -> DataFrame:
     """Stored zone-less timestamps read as ordinary timestamps in the session time zone."""
     if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
@@ -191,26 +185,15 @@ def repair_ragged_lines(lines: DataFrame) -> DataFrame:
     return d.select(*FILE_KEYS, "line_no", F.col("_out").alias("text"), (F.col("_out") != F.col("text")).alias("changed"))
 
 
-def header_cutoff(lines: DataFrame, k: int = HEADER_WINDOW, small=lambda df: df) -> DataFrame:
+def header_cutoff(lines: DataFrame, k: int = HEADER_WINDOW) -> DataFrame:
     """Per file, the line number of its k-th line (its last line when shorter).
 
-    Each pass is a scan of two narrow columns, a join to the per-file table and a partial
-    aggregate, so the shuffle carries one row per file and map task. ``small`` hints the
-    per-file table for broadcast once its row count has been checked.
+    Reads line numbers alone. Spark applies the bound on the rank before the shuffle, so each task passes on
+    ``k`` lines of a file however long the file is.
     """
-    base = lines.select(*FILE_KEYS, "line_no")
-    cut = base.groupBy(*FILE_KEYS).agg(F.min("line_no").alias("cutoff"))
-    for _ in range(k - 1):
-        cut = (
-            base.join(small(cut), FILE_KEYS)
-            .groupBy(*FILE_KEYS)
-            .agg(
-                F.coalesce(
-                    F.min(F.when(F.col("line_no") > F.col("cutoff"), F.col("line_no"))), F.max("cutoff")
-                ).alias("cutoff")
-            )
-        )
-    return cut
+    in_file = Window.partitionBy(*FILE_KEYS).orderBy("line_no")
+    first = lines.select(*FILE_KEYS, "line_no").withColumn("nth", F.dense_rank().over(in_file)).where(F.col("nth") <= k)
+    return first.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("cutoff"))
 
 
 def checked_file_facts(lines: DataFrame):
@@ -290,7 +273,7 @@ def contact_rows(lines: DataFrame, folder: str = "import") -> DataFrame:
     """
     src = folder_lines(lines, folder)
     facts, small = checked_file_facts(src)
-    cut = header_cutoff(src, small=small)
+    cut = header_cutoff(src)
     manifest = parse_file_names(facts.join(cut, FILE_KEYS)).withColumnRenamed("provenance", "provenance_on")
     positions = {c: F.array_position("columns", c).cast("int").alias(f"_pos_{c}") for c in CONTACT_COLUMNS}
     manifest = small(manifest.select("*", *positions.values()))

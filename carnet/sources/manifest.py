@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from carnet.functions.util import col
 
 DEFAULT_COLUMNS = ["mail"]
-# A verified list's code holds OK not inside other letters.
-VERIFIED_CODE = r"(?<![A-Za-z])OK(?![A-Za-z])"
+# A verified list's code holds OK, in any case, not inside other letters.
+VERIFIED_CODE = r"(?i)(?<![a-z])ok(?![a-z])"
 _STATUS = r"^([^:-]*)(?::([^-]*))?(?:-(.*))?$"
 
 

@@ -97,18 +97,17 @@ def assign_contact_ids(feed: DataFrame, contacts: DataFrame) -> DataFrame:
     return assign_dense_ids(new, ["email"], max_id(contacts, "contact_id"), "contact_id")
 
 
-def enrollments(events: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Unknown usable addresses of feed events, numbered after the base, with the brand's opt-in
+def enrollments(events: DataFrame, known: DataFrame, last_id: DataFrame) -> DataFrame:
+    """Usable addresses of feed events that are not ``known``, numbered after ``last_id``, with the brand's opt-in
     and the day of the earliest line (by landing time, file name, line number).
 
     ``events`` carries ``email``, ``optin_id``, ``day``, ``landed_at``, ``file_name``, ``line_no``.
     """
-    usable = events.where(is_usable_email(F.col("email")))
-    unknown = usable.join(known_addresses(contacts), "email", "left_anti")
+    unknown = events.where(is_usable_email(F.col("email"))).join(known, "email", "left_anti")
     firsts = unknown.groupBy("email").agg(
         F.min_by(F.struct("optin_id", "day"), F.struct("landed_at", "file_name", "line_no")).alias("_first")
     )
-    numbered = assign_dense_ids(firsts, ["email"], max_id(contacts, "contact_id"), "contact_id")
+    numbered = assign_dense_ids(firsts, ["email"], last_id, "contact_id")
     return numbered.select(
         "email", "contact_id", email_md5(F.col("email")).alias("md5"), F.col("_first.optin_id").alias("optin_id"),
         F.col("_first.day").alias("first_day"),
@@ -121,10 +120,6 @@ def feed_events(feed: DataFrame, dimensions: DataFrame) -> DataFrame:
     return p.withColumn("email", normalize_email(F.col("field_1"))).withColumn("event_time", feed_time(F.col("field_2")))
 
 
-def enroll_unknown_contacts(feed: DataFrame, contacts: DataFrame, dimensions: DataFrame) -> DataFrame:
-    return enrollments(feed_events(feed, dimensions), contacts)
-
-
 def open_events(feed: DataFrame, dimensions: DataFrame) -> DataFrame:
     """Open-feed lines with address, opt-in, integer campaign id, stripped name and client fields."""
     ev = feed_events(feed.where(F.col("file_name").startswith(OPEN_PREFIX)), dimensions)
@@ -145,8 +140,12 @@ def strip_accents(feed: DataFrame) -> DataFrame:
 
 def upsert_campaigns(feed: DataFrame, campaigns: DataFrame, dimensions: DataFrame) -> DataFrame:
     """Stored campaigns plus one new campaign per unseen (opt-in, external id); first name seen wins."""
-    ev = open_events(feed, dimensions).where(F.col("external_id").isNotNull() & F.col("optin_id").isNotNull())
-    seen = ev.groupBy("optin_id", "external_id").agg(
+    return campaigns_with(open_events(feed, dimensions), campaigns)
+
+
+def campaigns_with(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``campaigns`` and those seen first in open ``events``."""
+    seen = events.where(F.col("external_id").isNotNull() & F.col("optin_id").isNotNull()).groupBy("optin_id", "external_id").agg(
         F.min_by(strip_marks(F.col("field_4")), F.struct("landed_at", "file_name", "line_no")).alias("name")
     )
     # A stored key may repeat; the campaign with the smallest id stands for it.
@@ -161,10 +160,14 @@ def upsert_campaigns(feed: DataFrame, campaigns: DataFrame, dimensions: DataFram
 def load_report(feed: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per unsubscribe file: lines read, loaded, rejected, new and known, and an OK / PB verdict."""
     p = parsed_feed(feed.where(F.col("file_name").startswith(UNSUBSCRIBE_PREFIX)))
-    p = p.withColumn("email", normalize_email(F.col("field_1")))
-    bad = (F.instr(F.coalesce("email", F.lit("")), "@") == 0) | feed_time(F.col("field_2")).isNull()
-    known = known_addresses(contacts).select("email", F.lit(True).alias("_known"))
-    rows = p.withColumn("_bad", bad).join(known, "email", "left")
+    events = p.select("brand", "file_name", normalize_email("field_1").alias("email"), feed_time(F.col("field_2")).alias("event_time"))
+    return report_of(events, known_addresses(contacts).select("email"))
+
+
+def report_of(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The load report of unsubscribe ``events``, given the distinct ``known`` addresses."""
+    bad = (F.instr(F.coalesce("email", F.lit("")), "@") == 0) | F.col("event_time").isNull()
+    rows = events.withColumn("_bad", bad).join(known.withColumn("_known", F.lit(True)), "email", "left")
     agg = rows.groupBy("brand", "file_name").agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if("_bad").alias("rejected"),

@@ -64,7 +64,7 @@ def front_and_groups(name: str):
 
 def declared_columns(name: str) -> list[str]:
     toks, groups = front_and_groups(name)
-    if toks and re.search(r"(?<![A-Za-z])OK(?![A-Za-z])", toks[0]):
+    if toks and re.search(r"(?i)(?<![a-z])ok(?![a-z])", toks[0]):
         return ["mail"]
     if groups and groups[0].strip():
         return [c.strip() for c in groups[0].split(",")]

@@ -13,6 +13,7 @@ from carnet.plans.complaints import import_complaints_into
 from carnet.plans.identities import golden_identity_of, identity_variants_of, profile_of, variant_lists
 from carnet.sources.landed import contact_rows, header_cutoff, profile_files
 from carnet.sources.manifest import file_manifest
+from carnet.sources.manifest import file_manifest
 
 IDENTITY_SCHEMA = "identity_id long, contact_id long, first_name string, last_name string, title int, birth date, postcode string, city string"
 CONTACT_SCHEMA = "contact_id long, email string, domain string, ok_mot boolean, ok_plainte boolean, multi int, b2c boolean, b2b boolean"
@@ -127,7 +128,7 @@ def test_keyword_rules(spark):
     rules = spark.createDataFrame([(1, ".org", "TDN"), (2, "abuse", "mail"), (3, "abuse", "Mail"), (4, "", "host")], "rule_id long, word string, scope string")
     hits = sorted((r.contact_id, r.rule_id) for r in rule_hits(contacts, rules).collect())
     assert hits == [(1, 1), (1, 2), (2, 2)]
-    snap = {r.contact_id: (r.rule_id, r.ok_mot) for r in screened_contacts(contacts, rules).collect()}
+    snap = {r.contact_id: (r.rule_id, r.ok_mot) for r in screened_contacts(contacts, rule_hits(contacts, rules)).collect()}
     assert snap == {1: (1, False), 2: (2, False), 3: (None, True), 4: (None, False)}
 
 
@@ -169,3 +170,11 @@ def test_read_table_range_reaches_scan(spark, sf001):
     assert sorted(r.contact_id for r in df.select("contact_id").collect()) == list(range(10, 21))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "contact_id" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_codes_of_verified_lists_in_any_case(spark):
+    names = ["12ok_a_01-02-2015.csv", "12OK_a_x_[mail,nom].csv", "Ok3_a_x.csv", "12book_a_[mail,nom].csv"]
+    rows = file_manifest(spark.createDataFrame([(n,) for n in names], "file_name string")).collect()
+    assert [(r.columns, r.status_names, r.provenance) for r in sorted(rows, key=lambda r: names.index(r.file_name))] == [
+        *[(["mail"], ["ok"], False)] * 3, (["mail", "nom"], [], True),
+    ]

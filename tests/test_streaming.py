@@ -96,11 +96,11 @@ def test_a_crash_before_any_table_write_loses_and_repeats_nothing(spark, landed,
     run(clean)
     write, crashed = sync.BatchTables.write, set()
 
-    def write_or_crash(self, df, name):
+    def write_or_crash(self, df, name, by=None):
         if name not in crashed:
             crashed.add(name)
             raise RuntimeError("made-up crash")
-        write(self, df, name)
+        write(self, df, name, by)
 
     monkeypatch.setattr(sync.BatchTables, "write", write_or_crash)
     names = {name for name in os.listdir(clean) if not name.startswith("_")}
@@ -113,3 +113,36 @@ def test_a_crash_before_any_table_write_loses_and_repeats_nothing(spark, landed,
         rows = _rows(spark.read.parquet(f"{clean}/{name}"))
         assert _rows(spark.read.parquet(f"{broken}/{name}")) == rows
     assert _rows(spark.read.parquet(f"{clean}/contact_hashes"))
+
+
+def test_a_batch_reads_only_lines_seen_of_its_own_files(spark, scratch, capsys):
+    rows = [("b1", f"f{n}.csv", i) for n in range(4) for i in range(3)]
+    lines = spark.createDataFrame(rows, "brand string, file_name string, line_no bigint")
+    sync.BatchTables(scratch, "opens", 0).write(lines, "lines_seen", by=sync.FILE)
+    again = spark.createDataFrame([("b1", "f2.csv", i) for i in range(4)], lines.schema)
+    new = sync.BatchTables(scratch, "opens", 1).new(again, "lines_seen", sync.LINE_KEYS, by=sync.FILE)
+    new.explain()
+    (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    assert "f2.csv" in filters and "f1.csv" not in filters
+    assert [tuple(r) for r in new.collect()] == [("b1", "f2.csv", 3)]
+
+
+def test_enrolling_from_a_feed_writes_all_tables(spark, scratch):
+    from datetime import date, datetime
+
+    at = datetime(2016, 3, 2)
+    lines = [("New@x.test;2016-03-01 10:00:00;", 1), ("old@x.test;;", 2), ("new@x.test;;", 3), ("no address;;", 4), ("b@x.test;;", 5)]
+    feed = spark.createDataFrame(
+        [("acmshop", "desabos_NPAI_plaintes_20160301.csv", at, n, line) for line, n in lines],
+        "brand string, file_name string, landed_at timestamp, line_no bigint, line string",
+    )
+    contacts = spark.createDataFrame([(7, "OLD@x.test")], "contact_id bigint, email string")
+    sources = spark.createDataFrame([(3, "ROUT"), (4, "PLAI")], "source_id bigint, code string")
+    dimensions = spark.createDataFrame([("optin", 5, "acm")], "kind string, dim_id int, code string")
+    rows = _rows(sync.enroll_from_feed(feed, contacts, sources, dimensions, scratch).select("email", "contact_id", "optin_id", "first_day"))
+    day = date(2016, 3, 1)
+    assert rows == [("b@x.test", 8, 5, day), ("new@x.test", 9, 5, day)]
+    found = {name: _rows(spark.read.parquet(f"{scratch}/{name}")) for name in ("contacts", "contact_hashes", "contact_sources", "statuses")}
+    assert [r[:3] for r in found["contacts"]] == [(8, "b@x.test", "x.test"), (9, "new@x.test", "x.test")]
+    assert [r[0] for r in found["contact_hashes"]] == [8, 9] and found["contact_sources"] == [(8, 3), (9, 3)]
+    assert found["statuses"] == [(i, status, dim, day, None) for i in (8, 9) for status, dim in (("optin", 5), ("sender", 2))]

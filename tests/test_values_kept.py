@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from carnet.functions.mojibake import repair_column
 from carnet.functions.text import clean_person_name
-from carnet.plans.exports import write_csv
+from carnet.plans.exports import read_csv, write_csv
+from carnet.plans.landing import repaired_lines
+from carnet.plans.pipeline import bulk_append_csv
 from carnet.sources.landed import split_fields
 
 
@@ -42,6 +44,37 @@ def test_written_files_keep_values(spark, scratch):
         assert list(csv.reader(file, delimiter=";"))[1:] == [list(rows[0])]
 
 
+def test_written_files_are_read_back_as_they_were(spark, scratch):
+    values = ['say "hi"; ok', "a;b,c", "back\\slash\\", " padded ", "two\nlines", '"', '""', "\\", "\"quoted\"", None, "é", "'", "\ttab"]
+    rows = [(i, value) for i, value in enumerate(values)]
+    df = spark.createDataFrame(rows, "n int, v string")
+    for sep in ";,":
+        write_csv(df, f"{scratch}/{sep}", sep)
+        assert sorted(map(tuple, bulk_append_csv(spark, f"{scratch}/{sep}", df, sep).collect())) == rows
+        assert read_csv(spark, f"{scratch}/{sep}", sep).schema.simpleString() == "struct<n:string,v:string>"
+
+
+def test_partly_damaged_text(spark):
+    lines = {
+        "Déjà vu Ã\xa0 l'Ã©cole": "Déjà vu à l'école",
+        "l\x92été": "l’été",
+        "liberté\xa0», ÉTÉ\xa0» SÃO": "liberté\xa0», ÉTÉ\xa0» SÃO",
+        "Ÿ Joël ™": "Ÿ Joël ™",
+        "日本 æ—¥æœ¬": "日本 日本",
+        "ÃƒÆ’Ã‚Â©tÃ©": "été",
+        "Ã©" * 50_000: "é" * 50_000,
+    }
+    df = repair_column(spark.createDataFrame([(line,) for line in lines], "text string"), "text", "repaired")
+    assert {row.text: row.repaired for row in df.collect()} == lines
+
+
+def test_archived_notes_hold_no_trace_of_wrong_decoding(spark, data_dir):
+    notes = repaired_lines(spark.read.parquet(f"{data_dir}/sf0.01/archive_lines.parquet"))
+    # A few notes were cut within a damaged character, of which nothing can be told.
+    left = notes.where(F.col("text").rlike("Ã[^O]|Â|â€|[\\x80-\\x9F]"))
+    assert notes.where("changed").count() > 200 and left.count() <= 0.02 * notes.count()
+
+
 def test_only_a_leading_elision_stays_small(spark):
     df = spark.createDataFrame([("marie-vald'or",), ("jeanne-d'arc",)], "name string")
     assert [r[0] for r in df.select(clean_person_name("name")).collect()] == ["Marie-Vald'or", "Jeanne-d'Arc"]
