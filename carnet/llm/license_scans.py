@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carnet.llm.tables import read, with_row
+from carnet.llm.tables import read, settled, with_row
 
 #: Identifiers of licence sentences and the patterns that recognise them in normalised text (lower case,
 #: letters and digits only, single spaces). The first pattern that fits counts.
@@ -18,7 +18,7 @@ SENTENCES = {
     "apache2_terms": r"you may not use this file except in compliance with the license",
     "apache2_copy": r"you may obtain a copy of the license at",
     "as_is_unless": r"unless required by applicable law or agreed to in writing",
-    "mit_short": r"(released|licensed|distributed|available) under (the )?(terms of the )?mit license",
+    "mit_short": r"((released|licensed|distributed|available) under (the )?(terms of the )?mit license|mit licensed|licensed under (the )?mit$)",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "0bsd_grant": r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted$",
     "isc_grant": r"permission to use copy modify and (or )?distribute this software for any purpose",
@@ -64,7 +64,7 @@ SENTENCES = {
     "cc_by_nc": r"(cc by nc|creative commons attribution noncommercial)",
     "cc_by_sa": r"(cc by sa|creative commons attribution sharealike)",
     "cc_by_nd": r"(cc by nd|creative commons attribution noderivatives)",
-    "cc_by": r"(cc by|creative commons attribution)",
+    "cc_by": r"(cc by (\d|licen[sc]e|international|unported)|(licen[sc]ed?|under|terms) .*cc by$|creative commons attribution)",
     "unlicense": r"free and unencumbered software released into the public domain",
     "other_grant": r"(licensed|released|distributed) under .*licen[sc]e",
     "all_rights": r"all rights reserved",
@@ -129,12 +129,17 @@ SENTENCE_END = r"(?<=[.;:!?])\s+"
 #: An operator between the licences of an SPDX line, and the name of a licence there.
 SPDX_OPERATOR = r"[ \t)]+(?:OR|AND)[ \t(]+(?<=(?i:SPDX-License-Identifier):[^\r\n]{0,1000})"
 SPDX_NAME = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]+)"
+#: A line such as "License: MIT", which names a licence by its SPDX identifier.
+NAMED = (
+    r"(?i)(?<![\w-])licen[sc]e:[ \t]*(?=(?:MIT|ISC|0BSD|Apache-2\.0|BSD-[23]-Clause|[AL]?GPL-[23]\.[01](?:-only|-or-later)?|MPL-2\.0|Unlicense)"
+    r"(?![\w-]|\.\w))"
+)
 
 
 def sentence_ids(text: str) -> Column:
     """The identifiers of the known licence sentences in the column ``text``, in order."""
     # each licence of an SPDX line becomes a sentence of its own
-    lines = F.regexp_replace(text, SPDX_OPERATOR, " SPDX-License-Identifier: ")
+    lines = F.regexp_replace(F.regexp_replace(text, NAMED, "SPDX-License-Identifier: "), SPDX_OPERATOR, " SPDX-License-Identifier: ")
     sentences = F.transform(
         F.split(F.regexp_replace(lines, SPDX_NAME, "; SPDX-License-Identifier $1; "), SENTENCE_END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
     )
@@ -152,7 +157,8 @@ def sentence_ids(text: str) -> Column:
 def with_licenses(docs: DataFrame) -> DataFrame:
     """``with_row(docs)`` with ``sentences`` (identifiers in text order) and ``licenses`` (in the order of ``RULES``).
 
-    Licence sentences that complete no rule stay visible in ``sentences``. Null and empty texts have none.
+    Licence sentences that complete no rule stay visible in ``sentences``. Null and empty texts have none; rows are
+    judged one by one, so repeated rows give equal results.
     """
     df = with_row(docs).withColumn("sentences", sentence_ids("text")).withColumn("sequence", F.array_join("sentences", " "))
     names = [
@@ -165,4 +171,4 @@ def with_licenses(docs: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that each document states, and the licence sentences seen."""
-    return with_licenses(read(spark, root, "documents")).select("doc_id", "licenses", "sentences")
+    return settled(with_licenses(read(spark, root, "documents")).select("doc_id", "licenses", "sentences"))

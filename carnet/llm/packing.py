@@ -29,6 +29,8 @@ SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT_SINGLE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 BLANKS = re.compile(r"\s\s")
+#: Runs of blanks too long for the regular expression that splits text, up to the blank that goes with the next word.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 #: Tokens that a task holds before it places them.
 MAX_HELD = 8_000_000
 
@@ -38,14 +40,22 @@ def tokenizer(ranks: bytes) -> Callable[[str], bytes]:
     import tiktoken
 
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    single, full = (
+    single, full, whole = (
         tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=tokens, special_tokens=SPECIAL)
-        for split in (SPLIT_SINGLE, SPLIT)
+        for split in (SPLIT_SINGLE, SPLIT, r"\s+")
     )
 
     def encoded(text: str) -> bytes:
-        encoding = full if BLANKS.search(text) else single
-        return np.array([*encoding.encode(text, allowed_special="all"), END], "<u4").tobytes()
+        ids, at = [], 0
+        if not BLANKS.search(text):
+            ids = single.encode(text, allowed_special="all")
+        else:
+            for run in LONG_RUN.finditer(text):
+                end = run.end() if run.end() == len(text) or text.startswith(tuple(SPECIAL), run.end()) else run.end() - 1
+                ids += full.encode(text[at : run.start()], allowed_special="all") + whole.encode_ordinary(text[run.start() : end])
+                at = end
+            ids += full.encode(text[at:], allowed_special="all")
+        return np.array([*ids, END], "<u4").tobytes()
 
     return encoded
 

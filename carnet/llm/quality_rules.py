@@ -11,15 +11,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carnet.llm.tables import read, where_computed, with_row
+from carnet.llm.tables import read, settled, where_computed, with_row
 from carnet.llm.text_measures import total, with_character_classes, with_word_counts, with_words
 
 MIN_WORDS = 50
 MIN_WORDS_FOR_COMMON = 200
+#: A language needs so many documents for a reference.
+MIN_DOCUMENTS = 20
 MAX_CLASS_DISTANCE = 0.2
 MAX_COMMON_DISTANCE = 0.25
 
-#: Frequent function words of the languages that have a reference.
+#: Frequent function words of the languages that are also compared by them.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "as", "was", "with", "be", "on", "by"],
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par"],
@@ -60,19 +62,19 @@ def with_histograms(df: DataFrame) -> DataFrame:
     )
 
 
-def language_references(docs: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Average histograms of each language in ``COMMON_WORDS``, over all its documents of enough words.
+def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+    """Average histograms of each value of ``lang``, over all its documents of enough words.
 
-    Documents with a symbol for every ten words are left out. At most one short row for each of these
-    languages reaches the driver, whatever the size of the corpus. ``lang`` only groups; a document is
-    later judged by the nearest reference, so a wrong or missing value does no harm.
+    Documents with a symbol for every ten words are left out. One short row for each language reaches the driver,
+    whatever the size of the corpus.
     """
-    df = with_histograms(with_words(with_row(docs).where(F.col("row.lang").isin(list(COMMON_WORDS)))))
+    df = with_histograms(with_words(with_row(docs).where(F.col("row.lang").isNotNull())))
     plain = F.element_at("class_shares", -1) * F.length("text") * 10 < F.size("words")
     df = where_computed(df, (F.size("words") >= MIN_WORDS) & plain)
     sizes = {"class_shares": 6, "common_shares": len(VOCABULARY) + 1}
     means = [F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(n)]).alias(name) for name, n in sizes.items()]
-    return [(r["class_shares"], r["common_shares"]) for r in df.groupBy("row.lang").agg(*means).collect()]
+    rows = df.groupBy("row.lang").agg(F.count("*").alias("documents"), *means).where(F.col("documents") >= MIN_DOCUMENTS)
+    return {r["lang"]: (r["class_shares"], r["common_shares"]) for r in rows.collect()}
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -81,17 +83,21 @@ def judged(docs: DataFrame) -> DataFrame:
     Rejected at once (``base_failed``) are texts of under 50 words and texts of which more than half the
     words lie in repeated three-word windows. Of the others, a text of 200 words or more is kept if its
     character classes and its common words both lie near a language. A shorter one has noisy histograms
-    and is kept if either does. Null texts count as empty. Without a reference (no document in a known
-    language) only the first rules apply. Rows are judged one by one: repeated rows get equal verdicts.
+    and is kept if either does. A text in a language without a list of common words is judged by character
+    classes alone, and one in a language too rare for a reference only by the first rules. Null texts count as
+    empty. Rows are judged one by one: repeated rows get equal verdicts.
     """
     references = language_references(docs)
+    spoken = [name for name in references if name in COMMON_WORDS]
     df = with_histograms(with_word_counts(with_words(with_row(docs))))
     for i, name in enumerate(("class_shares", "common_shares")):
-        distances = [js_distance(F.col(name), F.array(*map(F.lit, r[i]))) for r in references]
+        distances = [js_distance(F.col(name), F.array(*map(F.lit, references[lang][i]))) for lang in (spoken if i else references)]
         df = df.withColumn(name.replace("shares", "distance"), reduce(F.least, distances[1:], distances[0]) if distances else F.lit(0.0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     classes, common = F.col("class_distance") <= MAX_CLASS_DISTANCE, F.col("common_distance") <= MAX_COMMON_DISTANCE
     near = F.when(F.col("n_words") < MIN_WORDS_FOR_COMMON, classes | common).otherwise(classes & common)
+    lang = F.col("row.lang")
+    near = F.when(lang.isin(spoken), near).when(lang.isin(list(references)) | lang.isNull(), classes).otherwise(True)
     return df.withColumn("base_failed", failed).withColumn("kept", ~failed & near)
 
 
@@ -102,7 +108,8 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word counts, distances and verdict of every document."""
-    return judged(read(spark, root, "documents")).select(
+    verdicts = judged(read(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "common_distance",
     )
+    return settled(verdicts)

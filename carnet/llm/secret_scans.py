@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carnet.llm import spans
-from carnet.llm.tables import read, with_row
+from carnet.llm.tables import read, settled, with_row
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -34,10 +34,10 @@ ALPHABET = 94
 def pairs(token: Column) -> Column:
     """The index of each pair of neighbouring characters."""
 
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(token, at, F.lit(1))) - 33
+    def after(codes: Column) -> Column:
+        return F.transform(F.slice(codes, F.lit(2), F.size(codes)), lambda code, i: F.get(codes, i) * ALPHABET + code)
 
-    return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * ALPHABET + code(i + 1))
+    return spans.let(F.transform(F.split(token, ""), lambda char: F.ascii(char) - 33), after)
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def with_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The documents, with their columns as given, each secret in ``text`` replaced by ``[SECRET]``."""
-    found = with_secrets(docs, trained(labelled_samples(docs)))
+    found = settled(with_secrets(docs, trained(labelled_samples(docs))))
     text = F.when(F.col("row.text").isNotNull(), spans.masked(F.col("text"), F.col("secrets"), MASK))
     return found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
@@ -119,7 +119,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds secrets, and of which kinds."""
     docs = read(spark, root, "documents")
     found = with_secrets(docs, trained(labelled_samples(docs)))
-    return found.select(
+    return settled(found).select(
         "doc_id",
         *[spans.count(F.col("known"), kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(spans.joined(F.col("known")), 256).alias("base_sha256"),

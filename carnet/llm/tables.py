@@ -21,6 +21,14 @@ def with_row(docs: DataFrame) -> DataFrame:
     )
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` as it is, but its columns are computed before any later filter.
+
+    Otherwise the optimizer would copy the long expressions behind a column into a filter on it, once for each use.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def where_computed(df: DataFrame, flag: Column) -> DataFrame:
     """The rows for which ``flag``, made from columns that long expressions compute, is true.
 

@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from carnet.llm import license_scans, personal_data, quality_rules, secret_scans
+from carnet.llm import license_scans, personal_data, quality_rules, secret_scans, spans
 from carnet.llm.text_measures import with_word_counts, with_words
 from carnet.llm.tables import with_row
 
@@ -173,3 +174,67 @@ def test_official_notices(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     found = [row.licenses for row in license_scans.with_licenses(docs).orderBy("doc_id").collect()]
     assert found == [licenses for _, licenses in cases]
+
+
+def test_licences_named_in_passing(spark):
+    cases = {
+        "License: MIT": ["MIT"], "license: Apache-2.0\nname: x": ["Apache-2.0"], "This project is MIT licensed.": ["MIT"],
+        "Please send it cc by Friday.": [], "Licence: see below": [], "Photo under CC BY 4.0": ["CC-BY"], "Text licensed CC BY.": ["CC-BY"],
+    }
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "doc_id long, text string")
+    found = [row.licenses for row in license_scans.with_licenses(docs).orderBy("doc_id").collect()]
+    assert found == list(cases.values())
+
+
+def test_account_numbers_beside_other_capitals(spark):
+    texts = ["IBAN BE68 5390 0754 7034 BIC GKCCBEBB", "ES91 2100 0418 4502 0005 1332 BIC X", "konto DE89370400440532013000 BE68539007547034", "DE88370400440532013000"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data.with_personal_data(docs).orderBy("doc_id").collect()
+    found = [[s.value for s in row.personal if s.kind == "iban"] for row in rows]
+    assert found == [["BE68 5390 0754 7034"], ["ES91 2100 0418 4502 0005 1332"], ["DE89370400440532013000", "BE68539007547034"], []]
+
+
+def test_spans_of_very_many_matches(spark):
+    text = "".join(f"mail a{i}@b.example or token: {i:012d}x " for i in range(50_000))
+    docs = spark.createDataFrame([(1, text), (2, "x" * 300_000)], "doc_id long, text string")
+    rows = personal_data.with_personal_data(docs).orderBy("doc_id").collect()
+    assert [(s.start, s.end) for s in rows[0].known if s.kind == "email"] == [m.span() for m in re.finditer(r"a\d+@b\.example", text)]
+    masked = [row.text for row in secret_scans.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == [re.sub(r"token: \w+", "[SECRET]", text), "x" * 300_000]
+
+
+def test_overlapping_spans(spark):
+    schema = f"a {spans.SPAN}, b {spans.SPAN}"
+    rng = random.Random(4)
+
+    def some(n):
+        starts = sorted(rng.sample(range(2000), n))
+        return [(s, s + rng.randint(1, 9), "k", "") for s in starts]
+
+    rows = [(some(rng.choice([0, 1, 5, 300])), some(rng.choice([0, 1, 5, 300]))) for _ in range(30)]
+    result = spark.createDataFrame(rows, schema).select("a", "b", spans.apart(F.col("a"), F.col("b")).alias("free")).collect()
+    for a, b, free in result:
+        assert free == [s for s in a if not any(o.start < s.end and s.start < o.end for o in b)]
+
+
+def test_results_can_be_filtered(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for found, flag in [
+        (quality_rules.document_quality(spark, root), "kept"),
+        (license_scans.document_licenses(spark, root), "size(licenses) > 0"),
+        (secret_scans.document_secrets(spark, root), "n_hex > 0"),
+        (personal_data.document_personal_data(spark, root), "n_email > 0"),
+    ]:
+        assert 0 < found.where(flag).count() < found.count()
+
+
+def test_languages_without_common_words(spark):
+    italian = "il cane della casa corre verso il fiume mentre la luna sale sopra i tetti della vecchia città e nessuno parla più di lui "
+    russian = "старый дом стоит у реки и никто не помнит кто его построил потому что это было очень давно "
+    english = [" ".join(random.Random(i).choices(PROSE.split(), k=250)) for i in range(25)]
+    rows = [(text, "en") for text in english] + [(italian * 3 + " ".join(random.Random(5).sample(italian.split(), 20)), "it")]
+    rows += [(" ".join(random.Random(i).choices(russian.split(), k=250)), "ru") for i in range(25)] + [("$$$ 12 ## " * 3 + "% ".join(english[0].upper().split()), None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    result = quality_rules.judged(docs).select("doc_id", "base_failed", "kept").orderBy("doc_id").collect()
+    assert [row.kept for row in result] == [not row.base_failed for row in result[:-1]] + [False]
+    assert sum(row.kept for row in result[26:-1]) > 20
