@@ -121,7 +121,7 @@ def test_a_batch_reads_only_lines_seen_of_its_own_files(spark, scratch, capsys):
     sync.BatchTables(scratch, "opens", 0).write(lines, "lines_seen", by=sync.FILE)
     again = spark.createDataFrame([("b1", "f2.csv", i) for i in range(4)], lines.schema)
     new = sync.BatchTables(scratch, "opens", 1).new(again, "lines_seen", sync.LINE_KEYS, by=sync.FILE)
-    new.explain()
+    new.explain("formatted")
     (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
     assert "f2.csv" in filters and "f1.csv" not in filters
     assert [tuple(r) for r in new.collect()] == [("b1", "f2.csv", 3)]
