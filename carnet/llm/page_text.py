@@ -7,6 +7,7 @@ with the most points holds the article; elements beside it that score well belon
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,19 @@ SIDE_PARTS = re.compile(
     re.I,
 )
 REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|comment\w*|disqus\w*|replies|respond|discussion)(?:$|[\s_-])", re.I)
+#: Within an article a class marks another part only if it has one of the first words and else only the second ones:
+#: ``related-posts`` does, ``related-work`` and ``entry-header`` don't. An ``id`` there names a section, unless it is one of ``REMARK_IDS``.
+SIDE_WORDS = set(
+    "ad ads advert adverts advertisement banner sponsor sponsored promo promotion sidebar complementary nav navigation menu "
+    "breadcrumb breadcrumbs footer notice notices alert cookie cookies consent disclaimer popup modal newsletter subscribe signup login "
+    "search share sharing social related recommended widget toolbar pagination pager".split()
+)
+REMARK_WORDS = set("comment comments commentlist disqus replies respond".split())
+FILLING_WORDS = set(
+    "area articles bar block box button buttons container content form group icons items links list media more panel post posts "
+    "reader section site slot stories text thread unit user wrap wrapper".split()
+)
+REMARK_IDS = re.compile(r"comments?|comment-?list|disqus_thread|respond|replies", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Elements whose start ends an open paragraph, and elements of which the next one ends the last.
 ENDED_BY_NEXT = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
@@ -44,13 +58,22 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "marks", "hidden", "points")
+    __slots__ = ("tag", "parent", "parts", "classes", "name", "hidden", "points", "framed")
 
-    def __init__(self, tag: str, parent: Element | None, marks: str = "", hidden: bool = False) -> None:
-        self.tag, self.parent, self.marks, self.hidden = tag, parent, marks, hidden
+    def __init__(self, tag: str, parent: Element | None, classes: str = "", name: str = "", hidden: bool = False) -> None:
+        self.tag, self.parent, self.classes, self.name, self.hidden = tag, parent, classes, name, hidden
+        #: whether it lies in an ``article`` or ``main`` element
+        self.framed = bool(parent) and (parent.framed or parent.tag in ("article", "main"))
         self.parts: list[Element | str] = []
         self.points = 0.0
 
+    def marked(self, words: set[str], anywhere: re.Pattern) -> bool:
+        """Whether its class, role or, outside articles, its id marks it by one of ``words``."""
+        if not self.framed:
+            return bool(anywhere.search(f"{self.classes} {self.name}"))
+        names = (set(re.split("[_-]+", name.lower())) for name in self.classes.split())
+        return any(parts & words and parts <= words | FILLING_WORDS for parts in names)
+
     def elements(self) -> Iterator[Element]:
         """This element and all below it, in page order."""
         waiting = [self]
@@ -66,16 +89,22 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        #: open elements by tag
+        self.number = Counter(["html"])
         self.feed(html)
         self.close()
 
     def end(self, tag: str, within: set[str]) -> None:
         """Ends the innermost open ``tag`` unless one of ``within`` was opened inside it."""
+        if not self.number[tag]:
+            return
         element = self.open
         while element.parent and element.tag != tag and element.tag not in within:
             element = element.parent
         if element.tag == tag and element.parent:
-            self.open = element.parent
+            while self.open is not element.parent:
+                self.number[self.open.tag] -= 1
+                self.open = self.open.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -85,12 +114,13 @@ class Page(HTMLParser):
         for same in ({"dt", "dd"} if tag in ("dt", "dd") else {tag} if tag in ENDED_BY_NEXT else ()):
             self.end(same, ENDED_BY_NEXT[tag])
         found = dict(attrs)
-        marks = " ".join(found.get(name) or "" for name in ("class", "id", "role"))
+        classes = " ".join(found.get(name) or "" for name in ("class", "role"))
         hidden = "hidden" in found or found.get("aria-hidden") == "true" or bool(HIDDEN.search(found.get("style") or ""))
-        element = Element(tag, self.open, marks, hidden)
+        element = Element(tag, self.open, classes, found.get("id") or "", hidden)
         self.open.parts.append(element)
         if tag not in VOID:
             self.open = element
+            self.number[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash ends void elements only
@@ -121,9 +151,9 @@ def prune(root: Element) -> None:
     """
 
     def remove(unwanted: Callable[[Element], bool]) -> None:
-        for element in order:
-            if element.parent and unwanted(element):
-                element.parent.parts[:] = [part for part in element.parent.parts if part is not element]
+        gone = {id(element): element for element in order if element.parent and unwanted(element)}
+        for parent in {id(element.parent): element.parent for element in gone.values()}.values():
+            parent.parts[:] = [part for part in parent.parts if id(part) not in gone]
 
     def around(tags: set[str]) -> set[int]:
         holds = {id(e) for e in order if e.tag in tags}
@@ -140,7 +170,7 @@ def prune(root: Element) -> None:
     total = chars[id(root)]
 
     def remarks(e: Element) -> bool:
-        if e.tag == "main" or not REMARKS.search(e.marks):
+        if e.tag == "main" or not (e.marked(REMARK_WORDS, REMARKS) or e.framed and REMARK_IDS.fullmatch(e.name)):
             return False
         whole = e.tag == "article" or id(e) in headed or chars[id(e)] == total
         return not (whole and 2 * chars[id(e)] > total)
@@ -154,10 +184,11 @@ def prune(root: Element) -> None:
     def side(e: Element) -> bool:
         if id(e) in holds:
             return False
-        headline = e.tag == "header" and not any(up.tag == "article" for up in above(e))
-        if headline or not (e.tag == "form" or SIDE_PARTS.search(e.marks)):
-            return headline
-        return 2 * chars[id(e)] <= total or framed and not any(up.tag in ("article", "main") for up in above(e))
+        if e.tag == "header":
+            return not e.framed
+        if not (e.tag == "form" or e.marked(SIDE_WORDS, SIDE_PARTS)):
+            return False
+        return 2 * chars[id(e)] <= total or framed and not e.framed
 
     remove(side)
 
@@ -188,25 +219,36 @@ def text_of(element: Element) -> str:
     return " ".join(blocks(element))
 
 
-def link_share(element: Element) -> float:
-    """The share of an element's text that lies in links."""
-    links = sum(len(text_of(e)) for e in element.elements() if e.tag == "a")
-    return min(1.0, links / max(1, len(text_of(element))))
+def measures(order: list[Element]) -> dict[int, tuple[int, int, int]]:
+    """For each element the characters, commas and characters in links of all text in it."""
+    found: dict[int, tuple[int, int, int]] = {}
+    for element in reversed(order):
+        chars = commas = links = 0
+        for part in element.parts:
+            if isinstance(part, str):
+                chars, commas = chars + len(part) - part.count(" ") + len(part.split()), commas + part.count(",")
+            else:
+                below = found[id(part)]
+                chars, commas, links = chars + below[0], commas + below[1], links + below[2]
+        found[id(element)] = chars, commas, chars if element.tag == "a" else links
+    return found
 
 
 def give_points(root: Element) -> list[Element]:
     """Lets paragraphs pass points to the two elements around them, and returns these."""
-    scored: dict[int, Element] = {}
-    for element in root.elements():
+    order, scored = list(root.elements()), {}
+    measured = measures(order)
+    for element in order:
         if element.tag in ("p", "pre", "blockquote", "td", "li") or element.tag == "div" and any(isinstance(x, str) and x.strip() for x in element.parts):
-            text = text_of(element)
-            points = 1 + text.count(",") + min(3, len(text) / 100) if len(text) >= 25 else 0.0
+            chars, commas, _ = measured[id(element)]
+            points = 1 + commas + min(3, chars / 100) if chars >= 25 else 0.0
             for up, share in zip(above(element), (1, 0.5), strict=False):
                 if points:
                     up.points += points * share
                     scored[id(up)] = up
     for element in scored.values():
-        element.points *= 1 - link_share(element)
+        chars, _, links = measured[id(element)]
+        element.points *= 1 - links / max(1, chars)
     return list(scored.values())
 
 
@@ -214,7 +256,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by single spaces; empty if there is none.
 
     The element with the most points is taken together with those beside it that reach a fifth of its
-    points. If it lies in an ``article`` or ``main`` element, that one is taken whole. A page with
+    points. Null and empty pages give an empty text. If it lies in an ``article`` or ``main`` element, that one is taken whole. A page with
     paragraphs too short for points gives its ``article`` or ``main`` element, or else all that is left.
     """
     root = Page(html or "").root

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -116,16 +117,35 @@ def test_items_of_numbers_and_names_are_found_as_exact_copies_only(spark):
     assert sorted((row.doc_id, row.item_id, row.share, row.changed) for row in found) == [(0, 0, 1.0, False), (1, 1, 1.0, False), (4, 1, 1.0, False)]
 
 
+def test_short_items_are_found_as_whole_lines_and_sentences(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "2 + 2 = ?"), (3, "..."), (4, None), (None, "Who wrote Hamlet?")]
+    texts = ["First line\nwho wrote hamlet\nend", "It is asked: Who wrote Hamlet? Nobody knows.", "He who wrote Hamlet? died", "2 + 2 = ?", "", None]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    leaks = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed) for r in leaks.collect()) == [(0, 1, 1.0, False), (1, 1, 1.0, False), (3, 2, 1.0, False)]
+
+
+def test_verbatim_passages_in_a_whole_table_are_found(spark):
+    root = os.environ["TEST_DATA_DIR"].rstrip("/") + "/sf0.01"
+    items = [(r.item_id, " ".join(r.text.split())) for r in spark.read.parquet(f"{root}/benchmark.parquet").collect()]
+    docs = [(r.doc_id, " ".join((r.text or "").split())) for r in spark.read.parquet(f"{root}/documents.parquet").collect()]
+    verbatim = {(doc, item) for doc, text in docs for item, passage in items if passage in text}
+    found = {(r.doc_id, r.item_id) for r in decontamination.document_leaks(spark, root).collect()}
+    assert verbatim and verbatim <= found and len(found) <= 1.1 * len(verbatim)
+
+
 def test_packing_matches_the_tokenizer_and_fills_sequences(spark):
     tokenizers = pytest.importorskip("tokenizers")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [prose(RANDOM.randrange(400)) for _ in range(200)]
     texts += [None, "", " ", "a  b \n\n c\t", "a <|endoftext|>\n<|endoftext|><|endoftext|> b", "it's <|endoftext|> naïve  x", "long word " * 3000, "tail \n"]
+    texts += [" " * 1_000_000, "a" + "\n" * 300_000 + "b", "\t " * 5000 + "<|endoftext|>" + "\xa0" * 2000 + "é"]
     docs = spark.createDataFrame([(i, t, 2) for i, t in enumerate(texts)], "doc_id long, text string, start int").coalesce(1)
     rows = packing.without_tokens(packing.packed_sequences(docs)).collect()
     filled, seen = {}, {}
+    encoded = [encoder.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
     for row in rows:
-        ids = encoder.encode(texts[row.doc_id] or "", add_special_tokens=False).ids + [2]
+        ids = encoded[row.doc_id]
         part = np.array(ids[row.start : row.start + row.length], "<u4")
         assert zlib.crc32(part.tobytes()) == row.ids_crc32 and len(part) == row.length
         seen.setdefault(row.doc_id, []).append((row.piece, row.start, row.length))
@@ -162,12 +182,22 @@ PARAGRAPH = "A long enough paragraph, with commas, that says something about the
         (f"<article><p>{PARAGRAPH}</p></article><div class='related'><p>{PARAGRAPH * 4}</p></div>", PARAGRAPH),
         (f"<main><div class='content has-sidebar'><p>{PARAGRAPH}</p></div></main>", PARAGRAPH),
         ("<div>" * 5000 + f"<p>{PARAGRAPH}</p>", PARAGRAPH),
+        (f"<article><header class='entry-header'><h1>Title</h1></header><p>{PARAGRAPH}</p></article>", f"Title {PARAGRAPH}"),
+        (f"<article><h2 id='search-trees'>Trees</h2><p>{PARAGRAPH}</p><section id='related-work'><p>Work</p></section></article>", f"Trees {PARAGRAPH} Work"),
+        (f"<article><p>{PARAGRAPH}</p><div class='share-buttons'>Share</div><div class='related-posts'>More</div></article>", PARAGRAPH),
     ],
 )
 def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+def test_pages_of_very_many_elements():
+    pages = [f"<div>{PARAGRAPH}" * 20_000, "<div class='ad'>x</div>" * 20_000 + f"<p>{PARAGRAPH}</p>", "<p>x" + f"<blockquote>{PARAGRAPH}" * 20_000]
+    started = time.process_time()
+    assert [len(page_text.main_text(page)) > 80 for page in pages] == [True] * 3
+    assert time.process_time() - started < 30
+
+
 def test_preference_pairs(spark):
     turns = [("user", "Hi"), ("assistant", "Hello"), ("user", "Why?"), ("assistant", "So."), ("user", None)]
     rows = [(1, turns, turns[:3] + [("assistant", "No é")]), (2, turns[:2], turns[:2]), (3, None, turns[:1]), (4, turns[:2], turns[:4])]
