@@ -63,7 +63,10 @@ def with_formatted_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def conversations_of(turns: DataFrame) -> DataFrame:
-    """``(conv_id, turns)`` from one row for each turn; repeated rows count once."""
+    """``(conv_id, turns)`` from one row for each turn; repeated rows count once.
+
+    Turns without a number come first, null roles and texts stay null, and rows without ``conv_id`` are one conversation.
+    """
     turn = F.struct("turn", "role", "text")
     ordered = F.sort_array(F.collect_set(turn))
     return turns.groupBy("conv_id").agg(F.transform(ordered, lambda t: F.struct(t.role.alias("role"), t.text.alias("text"))).alias("turns"))
