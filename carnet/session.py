@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -32,14 +33,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is only read here. Where it is
-    unset (a laptop or a test), a fresh local folder is taken instead.
+    unset, a session on one machine takes a fresh local folder instead; on a cluster that is an error, as
+    executors don't see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if current is None:
-        folder = configured or tempfile.mkdtemp(prefix="carnet-ckpt-")
-        sc.setCheckpointDir(folder)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="carnet-ckpt-"))
         current = sc.getCheckpointDir()
     return configured or current
 
