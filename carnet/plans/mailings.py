@@ -34,6 +34,8 @@ def build_mailing_audience(spark: SparkSession, root: str) -> DataFrame:
 
 
 READER = ["email", "optin_id"]
+#: Parts that a reader's opens are dealt into when they are joined, as one address may account for much of a feed.
+PARTS = 32
 
 
 def dated(events: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def last_opens(unsubscribes: DataFrame, opens: DataFrame) -> DataFrame:
     """
     day = F.to_date("event_time").alias("day")
     left = unsubscribes.select(*READER, "event_time").distinct()
-    seconds = opens.join(left.select(*READER).distinct(), READER, "left_semi").groupBy(*READER, "event_time").agg(F.max("external_id").alias("external_id"))
+    readers = left.select(*READER).distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = opens.withColumn("part", F.pmod(F.xxhash64("event_time"), F.lit(PARTS)).cast("int"))
+    seconds = dealt.join(readers, [*READER, "part"], "left_semi").groupBy(*READER, "event_time").agg(F.max("external_id").alias("external_id"))
     opened = F.struct(F.col("event_time").alias("opened_at"), "external_id")
     rows = seconds.select(*READER, day, "event_time", opened.alias("opened")).union(left.select(*READER, day, "event_time", F.lit(None)))
     same_day = Window.partitionBy(*READER, "day").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
