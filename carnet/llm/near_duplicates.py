@@ -1,6 +1,6 @@
 """Near-duplicate documents by BagMinHash signatures of their word shingles.
 
-A text is the multiset of its runs of five words. Two texts are near-duplicates if the weighted Jaccard
+A text is the multiset of its runs of five words, in any case of letters. Two texts are near-duplicates if the weighted Jaccard
 similarity of their multisets is at least 0.8. Signatures propose pairs, the texts themselves confirm
 them, and chains of pairs form classes.
 """
@@ -21,12 +21,14 @@ from carnet.plans.common import run_folder, written
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Signature values, and how many of them make a band. Two texts of similarity 0.8 share a band with
-#: probability 0.9999.
+#: probability 0.9998.
 VALUES, BAND = 64, 4
 #: Texts of a group of near-duplicates with which each of its texts is compared first.
 PICKS = 4
 #: Texts of a bucket that one task holds while it compares others with them; larger buckets are split.
 BLOCK_TEXTS = 256
+#: Parts into which the texts of a bucket are dealt when they are joined with facts about the bucket.
+PARTS = 32
 
 
 def shingle_counts(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
@@ -124,10 +126,13 @@ def classes_of(signed: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     together. In each bucket the texts outside its largest class are then compared with all texts of other
     classes, so no link between two classes is lost. Only pairs that prove similar leave that join.
     """
-    members = signed.select("text_id", F.posexplode("bands").alias("at", "band"))
+    part = F.pmod(F.xxhash64("text_id"), F.lit(PARTS)).cast("int").alias("part")
+    members = signed.select("text_id", part, F.posexplode("bands").alias("at", "band"))
     order = F.struct(F.xxhash64("text_id", F.col("at") % PICKS), "text_id")
-    picked = members.groupBy("band").agg(F.min(order).text_id.alias("first"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(members.join(picked, "band").select("band", "at", "text_id", "first"), f"{folder}/buckets")
+    parts = members.groupBy("band", "part").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    picked = parts.groupBy("band").agg(F.min("first").text_id.alias("first"), F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
+    picked = picked.where("n > 1").select("band", "first", F.explode("parts").alias("part"))
+    buckets = written(members.join(picked, ["band", "part"]).select("band", "part", "at", "text_id", "first"), f"{folder}/buckets")
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
     texts = texts.join(buckets.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
     sets = written(texts.mapInArrow(shingle_sets, "text_id bigint, shingles array<bigint>"), f"{folder}/shingles")
@@ -137,7 +142,7 @@ def classes_of(signed: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     similar = pairs.distinct().join(left, "a").join(right, "b").where(are_similar("shingles_a", "shingles_b"))
     classes = connected(written(similar.select("a", "b"), f"{folder}/first-links"), f"{folder}/first")
 
-    placed = buckets.join(classes, "text_id", "left").select("band", "at", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
+    placed = buckets.join(classes, "text_id", "left").select("band", "part", "at", "text_id", F.coalesce("class_id", "text_id").alias("class_id"))
     placed = written(placed, f"{folder}/placed")
     more = written(linked_classes(placed, signed.join(sets, "text_id")), f"{folder}/more-links")
     if more.isEmpty():
@@ -148,7 +153,7 @@ def classes_of(signed: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def linked_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of classes with similar texts in one bucket of ``placed`` ``(band, at, text_id, class_id)``.
+    """Pairs ``(a, b)`` of classes with similar texts in one bucket of ``placed`` ``(band, part, at, text_id, class_id)``.
 
     ``texts`` has the ``bands`` and ``shingles`` of each text. Two texts are compared only in the first bucket that
     they share. The texts of a large bucket are dealt into blocks, and each text outside the largest class visits all.
@@ -157,7 +162,8 @@ def linked_classes(placed: DataFrame, texts: DataFrame) -> DataFrame:
     largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
     blocks = F.ceil(F.sum("count") / BLOCK_TEXTS).cast("int").alias("blocks")
     split = sizes.groupBy("band").agg(largest, blocks, F.count("*").alias("classes")).where("classes > 1")
-    rows = placed.join(split, "band").join(texts, "text_id").withColumn("earlier", F.slice("bands", 1, F.col("at")))
+    split = placed.select("band", "part").distinct().join(split, "band")
+    rows = placed.join(split, ["band", "part"]).join(texts, "text_id").withColumn("earlier", F.slice("bands", 1, F.col("at")))
     rows = rows.select("band", "text_id", "class_id", "largest", "blocks", "earlier", "shingles")
     outside = rows.where("class_id <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     others = rows.select(
