@@ -88,9 +88,8 @@ def read_tagged_export(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def intersect_lists(spark: SparkSession, root: str) -> DataFrame:
+def on_optin_lists(lines: DataFrame) -> DataFrame:
     """Export lines whose address is on an opt-in (or unsubscribe) suppression-folder list."""
-    lines = table(spark, root, "list_lines")
     rows = suppress_rows(lines)
     optins = rows.where(F.coalesce(carries(F.col("statuses"), ["optin", "desabo"]), F.lit(False)))
     addrs = optins.select(normalize_email(F.col("text")).alias("email")).distinct()
@@ -98,6 +97,10 @@ def intersect_lists(spark: SparkSession, root: str) -> DataFrame:
     return exports.join(addrs, "email", "left_semi").select("file_name", "line_no", "email")
 
 
+def intersect_lists(spark: SparkSession, root: str) -> DataFrame:
+    return on_optin_lists(table(spark, root, "list_lines"))
+
+
 def attach_previous_export(spark: SparkSession, root: str) -> DataFrame:
     """Collection origin from the earliest export line of each base address."""
     lines = table(spark, root, "list_lines")
