@@ -73,6 +73,13 @@ def test_contact_reader_skips_headers_and_binds_positions(spark):
     ]
 
 
+def test_file_names_are_not_parsed_for_each_line(spark):
+    # made-up line of a list
+    rows = contact_rows(_lines(spark, [("import", "7_acme_[mail,nom].csv", 1, "a@exemple.test,Petit", "utf-8")]))
+    assert [(r.mail, r.nom) for r in rows.collect()] == [("a@exemple.test", "Petit")]
+    assert "regexp_replace(file_name" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_header_cutoff_counts_lines_not_numbers(spark):
     lines = spark.createDataFrame([("f", "a", n) for n in (5, 9, 40, 41, 42)] + [("f", "b", 1)], "folder string, file_name string, line_no long")
     assert {r.file_name: r.cutoff for r in header_cutoff(lines).collect()} == {"a": 41, "b": 1}
