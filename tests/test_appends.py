@@ -2,7 +2,7 @@
 
 from carnet.plans.common import table, written
 from carnet.plans.imports import import_rows
-from carnet.plans.pipeline import SATELLITES, bulk_append, import_files, numbered_rows, satellites
+from carnet.plans.pipeline import SATELLITES, bulk_append, drop_already_loaded, import_files, link_provenance, numbered_rows, satellites
 
 
 def test_a_second_import_appends_no_attributes(spark, data_dir, scratch):
@@ -27,3 +27,9 @@ def test_bulk_append_keeps_the_stored_rows(spark, data_dir):
 def test_import_files_gives_one_row_for_each_address(spark, data_dir):
     rows = import_files(spark, f"{data_dir}/sf0.001")
     assert rows.count() == rows.select("email").distinct().count() == rows.select("contact_id").distinct().count() > 0
+
+
+def test_landed_lines_are_not_parsed_again_after_numbering(spark, data_dir):
+    for job in (link_provenance, drop_already_loaded):
+        read = job(spark, f"{data_dir}/sf0.001").inputFiles()
+        assert read and not [f for f in read if "list_lines" in f], job
