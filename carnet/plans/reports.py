@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carnet.functions.email import email_md5
@@ -12,6 +12,10 @@ from carnet.plans.common import run_folder, table, written
 COUNTED = {"openers": "opener", "complaints": "complaint", "bounces": "bounce", "unsubscribes": "unsubscribe"}
 
 
+#: How many links a task sorts and joins at most, on average, so that its memory doesn't grow with the table.
+LINKS_PER_TASK = 200_000
+
+
 def registered_links(links: DataFrame, sources: DataFrame, contacts: DataFrame) -> DataFrame:
     """Distinct (contact, source) links between known contacts and registered sources."""
     known = links.join(sources.select("source_id"), "source_id", "left_semi").join(contacts.select("contact_id"), "contact_id", "left_semi")
@@ -22,14 +26,16 @@ def source_quality(sources: DataFrame, links: DataFrame, contacts: DataFrame, st
     """Per source its contacts, those from it alone, and those that open, complain, bounce, unsubscribe or are blocked.
 
     What is counted is found once for each contact, as flags, and then summed up over the contact's sources.
+    Links are dealt by contact into as many parts as their number asks for.
     """
+    parts = max(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), links.count() // LINKS_PER_TASK + 1)
     flags = statuses.where(F.col("status").isin(list(COUNTED.values()))).groupBy("contact_id").agg(
         *[F.bool_or(F.col("status") == status).alias(name) for name, status in COUNTED.items()]
     )
-    own = registered_links(links, sources, contacts)
-    alone = own.groupBy("contact_id").agg((F.count("*") == 1).alias("exclusive"))
-    facts = contacts.select("contact_id", (~F.col("ok_mot") | ~F.col("ok_plainte")).alias("blocked"))
-    facts = facts.join(alone, "contact_id").join(flags, "contact_id", "left")
+    own = links.join(sources.select("source_id"), "source_id", "left_semi").select("contact_id", "source_id")
+    own = own.repartition(parts, "contact_id").distinct()
+    own = own.withColumn("exclusive", F.count("*").over(Window.partitionBy("contact_id")) == 1)
+    facts = contacts.select("contact_id", (~F.col("ok_mot") | ~F.col("ok_plainte")).alias("blocked")).join(flags, "contact_id", "left")
     counted = ["exclusive", *COUNTED, "blocked"]
     sums = own.join(facts, "contact_id").groupBy("source_id").agg(F.count("*").alias("contacts"), *[F.count_if(c).alias(c) for c in counted])
     joined = sources.select("source_id", "code").join(sums, "source_id", "left")

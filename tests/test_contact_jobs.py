@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 from collections import Counter, defaultdict
 
 import bruteforce as bf
@@ -234,3 +235,16 @@ def test_erase_on_request(spark, root, tmp_path):
     assert gone and found(people.erase_on_request(spark, root, str(tmp_path))) == sorted(expected)
     for name, _, _, remaining in expected:
         assert spark.read.parquet(f"{tmp_path}/{name}").count() == remaining
+
+
+def test_source_quality_deals_links_by_their_number(spark, monkeypatch):
+    # made-up base: contact 1 came from both sources, contacts 2 to 40 from the second alone; contact 2 complained
+    monkeypatch.setattr(reports, "LINKS_PER_TASK", 2, raising=False)
+    sources = spark.createDataFrame([(1, "A"), (2, "B")], "source_id bigint, code string")
+    links = spark.createDataFrame([(1, 1)] + [(i, 2) for i in range(1, 41)] + [(2, 2)], "contact_id bigint, source_id bigint")
+    contacts = spark.createDataFrame([(i, True, i != 2) for i in range(1, 41)], "contact_id bigint, ok_mot boolean, ok_plainte boolean")
+    statuses = spark.createDataFrame([(2, "complaint"), (2, "complaint")], "contact_id bigint, status string")
+    report = reports.source_quality(sources, links, contacts, statuses)
+    assert sorted(map(tuple, report.collect())) == [(1, "A", 1, 0, 0, 0, 0, 0, 0), (2, "B", 40, 39, 0, 1, 0, 0, 1)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[contact_id#\w+\], 22\b", plan)
