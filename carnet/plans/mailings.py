attribute_unsubscribes: read and shuffle the opens once

Symptom: attribute_unsubscribes wrote 104 MB and read 147 MB of shuffle data for about 20 MB of feed lines.
Evidence: the plan parsed and shuffled the opens twice, once for the search within a day and once for earlier days, and joined them with 32 copies of every reader who unsubscribed.
Fix: both searches now start from one table of events dealt by reader and day, and readers are copied 8 times, which still spreads an address with very many opens.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 360 s, shuffle 1.37 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 286 -> 202 MB; at 6 GB of input CPU 3368 -> 1098 s, shuffle 8.19 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.33 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 323 -> 310 MB; with hot keys, at 1 GB of input CPU 746 -> 367 s, shuffle 1.37 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 286 -> 202 MB.

@@ -35,7 +35,8 @@ def build_mailing_audience(spark: SparkSession, root: str) -> DataFrame:
 
 READER = ["email", "optin_id"]
 #: Parts that a reader's opens are dealt into when they are joined, as one address may account for much of a feed.
-PARTS = 32
+#: Each part needs a copy of all readers who unsubscribed, so more parts cost more shuffled rows.
+PARTS = 8
 
 
 def dated(events: DataFrame) -> DataFrame:
@@ -46,22 +47,27 @@ def dated(events: DataFrame) -> DataFrame:
 def last_opens(unsubscribes: DataFrame, opens: DataFrame) -> DataFrame:
     """Each distinct unsubscribe with the latest open of its reader before it or at the same time.
 
-    Opens of one second are one row, so a reader has a bounded number of rows a day however often it opens.
+    Opens of readers who never unsubscribed are dropped first. The rest is dealt by reader and day, and the events of
+    one second become one row, so a reader has a bounded number of rows a day however often it opens.
     The last open is looked for within the day first, then among the reader's last opens of earlier days.
     """
-    day = F.to_date("event_time").alias("day")
-    left = unsubscribes.select(*READER, "event_time").distinct()
+    left = unsubscribes.where("email is not null and optin_id is not null and event_time is not null").select(*READER, "event_time")
     readers = left.select(*READER).distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     dealt = opens.withColumn("part", F.pmod(F.xxhash64("event_time"), F.lit(PARTS)).cast("int"))
-    seconds = dealt.join(readers, [*READER, "part"], "left_semi").groupBy(*READER, "event_time").agg(F.max("external_id").alias("external_id"))
-    opened = F.struct(F.col("event_time").alias("opened_at"), "external_id")
-    rows = seconds.select(*READER, day, "event_time", opened.alias("opened")).union(left.select(*READER, day, "event_time", F.lit(None)))
-    same_day = Window.partitionBy(*READER, "day").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    found = rows.select(*READER, "day", "event_time", "opened", F.max("opened").over(same_day).alias("last"))
-    days = rows.groupBy(*READER, "day").agg(F.max("opened").alias("opened"))
+    theirs = dealt.join(readers, [*READER, "part"], "left_semi").select(*READER, "event_time", "external_id", F.lit(True).alias("is_open"))
+    events = theirs.union(left.select("*", F.lit(None), F.lit(False)))
+    events = events.withColumn("day", F.to_date("event_time")).repartition(*READER, "day")
+    seconds = events.groupBy(*READER, "day", "event_time").agg(
+        F.bool_or("is_open").alias("opens"), F.bool_or(~F.col("is_open")).alias("leaves"), F.max("external_id").alias("external_id")
+    )
+    opened = F.when(F.col("opens"), F.struct(F.col("event_time").alias("opened_at"), "external_id"))
+    seconds = seconds.select(*READER, "day", "event_time", "leaves", opened.alias("opened"))
+    same_day = Window.partitionBy(*READER, "day").orderBy("event_time")
+    found = seconds.withColumn("last", F.max("opened").over(same_day)).where("leaves")
+    days = seconds.groupBy(*READER, "day").agg(F.bool_or("leaves").alias("leaves"), F.max("opened").alias("opened"))
     before = Window.partitionBy(*READER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*READER, "day", F.max("opened").over(before).alias("earlier"))
-    last = found.where("opened is null").join(days, [*READER, "day"]).withColumn("last", F.coalesce("last", "earlier"))
+    earlier = days.withColumn("earlier", F.max("opened").over(before)).where("leaves").select(*READER, "day", "earlier")
+    last = found.join(earlier, [*READER, "day"], "left").withColumn("last", F.coalesce("last", "earlier"))
     return last.select(*READER, "event_time", "last.external_id", "last.opened_at")
 
 

@@ -187,6 +187,22 @@ def test_opens_at_the_same_time_and_on_earlier_days(spark):
     assert found(rows) == expected_last_opens(unsubscribes, opens)
 
 
+def test_events_without_a_reader_or_time(spark):
+    noon = datetime.datetime(2016, 3, 3, 12)
+    unsubscribes = [("a", 1, noon), ("a", 1, noon), (None, 1, noon), ("a", None, noon), ("a", 1, None), ("b", 1, noon)]
+    opens = [(None, 1, noon, 4), ("a", None, noon, 5), ("a", 1, noon, None), ("a", 1, noon - datetime.timedelta(days=1), 6)]
+    schema = "email string, optin_id int, event_time timestamp"
+    rows = mailings.last_opens(spark.createDataFrame(unsubscribes, schema), spark.createDataFrame(opens, schema + ", external_id bigint"))
+    assert found(rows) == [("a", 1, noon, None, noon), ("b", 1, noon, None, None)]
+
+
+def test_opens_are_read_and_shuffled_once(spark, data_dir):
+    rows = mailings.attribute_unsubscribes(spark, f"{data_dir}/sf0.001")
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet.*StartsWith\(file_name#\d+, ouvreurs_", plan)) == 1
+
+
 def test_reader_retention(spark, root):
     weeks = defaultdict(set)
     for email, optin, at, _ in dated(root, "ouvreurs_"):
