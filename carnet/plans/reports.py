@@ -108,12 +108,9 @@ def audit_base(spark: SparkSession, root: str) -> DataFrame:
     """Per stored table: rows about unknown contacts, repeated rows, and rows that contradict another table."""
     contacts = table(spark, root, "known_contacts").select("contact_id", "email")
     ids = contacts.select("contact_id")
-    parts = [
-        audited(
-            "known_hashes", table(spark, root, "known_hashes"), contacts.select("contact_id", email_md5("email").alias("right_md5")),
-            F.col("known") & ~F.lower("md5").eqNullSafe(F.col("right_md5")),
-        )
-    ]
+    # Addresses are hashed after the join, as they take less room in a shuffle than their hashes.
+    other_hash = F.col("known") & ~F.lower("md5").eqNullSafe(email_md5("email"))
+    parts = [audited("known_hashes", table(spark, root, "known_hashes"), contacts, other_hash)]
     sources = table(spark, root, "known_sources").select("source_id", F.lit(True).alias("registered"))
     links = table(spark, root, "contact_sources").join(sources, "source_id", "left")
     parts.append(audited("contact_sources", links, ids, F.col("registered").isNull()))
@@ -122,7 +119,8 @@ def audit_base(spark: SparkSession, root: str) -> DataFrame:
     statuses = table(spark, root, "known_statuses").withColumn("kind", kinds[F.col("status")])
     statuses = statuses.join(F.broadcast(dimensions), ["kind", "dim_id"], "left")  # fixed-size catalogue
     uncoded = F.col("kind").isNotNull() & F.col("dim_id").isNotNull() & F.col("coded").isNull()
-    parts.append(audited("known_statuses", statuses, ids, uncoded))
+    statuses = statuses.withColumn("uncoded", uncoded).drop("kind", "coded")  # the flag alone is grouped and shuffled
+    parts.append(audited("known_statuses", statuses, ids, F.col("uncoded")))
     parts += [audited(name, table(spark, root, name), ids) for name in ("known_identities", "known_leads", "known_mobiles", "known_landlines", "known_scores")]
     report = parts[0]
     for part in parts[1:]:

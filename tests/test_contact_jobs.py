@@ -125,6 +125,28 @@ def test_audit_base(spark, root):
     assert found(reports.audit_base(spark, root)) == sorted(expected)
 
 
+def test_audit_of_rows_with_missing_values(spark, scratch):
+    # made-up base: contact 2 has no address, contact 9 is unknown
+    right = bf.email_md5("Ann@x.example")
+    ids, hashes = "contact_id bigint", [(1, right.upper()), (1, "other"), (1, "other"), (2, right), (2, None), (9, right), (None, right), (None, right)]
+    tables = {
+        "known_contacts": ([(1, "Ann@x.example"), (2, None)], f"{ids}, email string"),
+        "known_hashes": (hashes, f"{ids}, md5 string"),
+        "known_sources": ([(5,)], "source_id bigint"),
+        "contact_sources": ([(1, 5), (1, None), (9, 6)], f"{ids}, source_id bigint"),
+        "dimension_codes": ([("optin", 1), ("optin", None)], "kind string, dim_id int"),
+        "known_statuses": ([(1, "optin", 1), (1, "optin", 2), (1, "optin", 2), (1, "optin", None), (9, "opener", 2), (None, None, 3)], f"{ids}, status string, dim_id int"),
+    } | {f"known_{name}": ([(1,), (None,)], ids) for name in ("identities", "leads", "mobiles", "landlines", "scores")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    report = reports.audit_base(spark, scratch)
+    expected = [("known_hashes", 8, 3, 2, 3), ("contact_sources", 3, 1, 0, 2), ("known_statuses", 6, 2, 1, 2)]
+    assert found(report) == sorted(expected + [(f"known_{name}", 2, 1, 0, 0) for name in ("identities", "leads", "mobiles", "landlines", "scores")])
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Project \[contact_id#\w+, md5\(", plan)  # addresses are shuffled, not their longer hashes
+    assert not re.search(r"Aggregate \[contact_id#\w+, [^\]]*kind#", plan)
+
+
 def test_audit_of_an_empty_table(spark):
     contacts = spark.createDataFrame([(1,)], "contact_id bigint")
     assert found(reports.audited("t", contacts.limit(0), contacts)) == [("t", 0, 0, 0, 0)]
