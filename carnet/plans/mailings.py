attribute_unsubscribes: merge opens of one second before dealing them by day

Symptom: with one address on a fifth of 226 MB of feed lines, a task of attribute_unsubscribes needed up to 155 MB, against 112 MB before the opens were read only once.
Evidence: the tasks that search within a day also held two hash tables of all their events to merge those of one second.
Fix: opens of one second are merged in a step of their own, before the rows are dealt by reader and day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 360 s, shuffle 1.37 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 286 -> 202 MB; at 6 GB of input CPU 3368 -> 1098 s, shuffle 8.19 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.33 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 323 -> 310 MB; with hot keys, at 1 GB of input CPU 746 -> 367 s, shuffle 1.37 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.22 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 286 -> 202 MB.

@@ -47,8 +47,8 @@ def dated(events: DataFrame) -> DataFrame:
 def last_opens(unsubscribes: DataFrame, opens: DataFrame) -> DataFrame:
     """Each distinct unsubscribe with the latest open of its reader before it or at the same time.
 
-    Opens of readers who never unsubscribed are dropped first. The rest is dealt by reader and day, and the events of
-    one second become one row, so a reader has a bounded number of rows a day however often it opens.
+    Opens of readers who never unsubscribed are dropped first. Opens of one second are one row, so a reader has a
+    bounded number of rows a day however often it opens. These rows are dealt by reader and day.
     The last open is looked for within the day first, then among the reader's last opens of earlier days.
     """
     left = unsubscribes.where("email is not null and optin_id is not null and event_time is not null").select(*READER, "event_time")
@@ -56,15 +56,13 @@ def last_opens(unsubscribes: DataFrame, opens: DataFrame) -> DataFrame:
     dealt = opens.withColumn("part", F.pmod(F.xxhash64("event_time"), F.lit(PARTS)).cast("int"))
     theirs = dealt.join(readers, [*READER, "part"], "left_semi").select(*READER, "event_time", "external_id", F.lit(True).alias("is_open"))
     events = theirs.union(left.select("*", F.lit(None), F.lit(False)))
-    events = events.withColumn("day", F.to_date("event_time")).repartition(*READER, "day")
-    seconds = events.groupBy(*READER, "day", "event_time").agg(
-        F.bool_or("is_open").alias("opens"), F.bool_or(~F.col("is_open")).alias("leaves"), F.max("external_id").alias("external_id")
-    )
-    opened = F.when(F.col("opens"), F.struct(F.col("event_time").alias("opened_at"), "external_id"))
-    seconds = seconds.select(*READER, "day", "event_time", "leaves", opened.alias("opened"))
-    same_day = Window.partitionBy(*READER, "day").orderBy("event_time")
-    found = seconds.withColumn("last", F.max("opened").over(same_day)).where("leaves")
-    days = seconds.groupBy(*READER, "day").agg(F.bool_or("leaves").alias("leaves"), F.max("opened").alias("opened"))
+    seconds = events.groupBy(*READER, "event_time", "is_open").agg(F.max("external_id").alias("external_id"))
+    seconds = seconds.withColumn("day", F.to_date("event_time")).repartition(*READER, "day")
+    opened = F.when(F.col("is_open"), F.struct(F.col("event_time").alias("opened_at"), "external_id"))
+    seconds = seconds.select(*READER, "day", "event_time", opened.alias("opened"))
+    same_day = Window.partitionBy(*READER, "day").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = seconds.withColumn("last", F.max("opened").over(same_day)).where("opened is null")
+    days = seconds.groupBy(*READER, "day").agg(F.bool_or(F.isnull("opened")).alias("leaves"), F.max("opened").alias("opened"))
     before = Window.partitionBy(*READER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     earlier = days.withColumn("earlier", F.max("opened").over(before)).where("leaves").select(*READER, "day", "earlier")
     last = found.join(earlier, [*READER, "day"], "left").withColumn("last", F.coalesce("last", "earlier"))
